@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.operators.common import K
+from fleetwatch.sources.tables import checkpoint_root
 
 S = K + ["session_id"]
 
@@ -33,6 +34,7 @@ def wait_edges(requests: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize a loop state in the checkpoint folder to keep plans short."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -8,6 +8,7 @@ superset schema of :mod:`fleetwatch.sources.schemas`.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,24 +85,35 @@ class Tables:
         return os.path.join(head, f"[{tail[0]}]{tail[1:]}")
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for intermediate tables below the session's checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, used for lineage cuts and job state.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location the
-    cluster names for lineage cuts; it must be set.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
+    Only when neither the setting nor a checkpoint folder exists (a local
+    session, as in tests) is a fresh local folder taken.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed")
-    return os.path.join(base, "fleetwatch", purpose, uuid.uuid4().hex)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(conf or tempfile.mkdtemp(prefix="fleetwatch-checkpoint-"))
+    return sc.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for intermediate tables below the session's checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), "fleetwatch", purpose, uuid.uuid4().hex)
 
 
 def state_dir(spark: SparkSession, purpose: str) -> str:
-    """A stable folder for tables that persist between runs (history, audit)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed")
-    return os.path.join(base, "fleetwatch", purpose)
+    """A stable folder for tables that persist between runs (history, audit).
+
+    It sits next to the session's checkpoint folder (Spark adds a per-application
+    subfolder to the checkpoint setting), so it outlives one application.
+    """
+    root = checkpoint_root(spark).rstrip("/")
+    return os.path.join(os.path.dirname(root), "fleetwatch-state", purpose)
 
 
 def append_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
