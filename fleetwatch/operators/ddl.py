@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.functions import xml as X
 from fleetwatch.functions.asof import asof_lookup
 
 # The audited event kinds: create, alter and drop of six object types.
@@ -33,7 +34,7 @@ def parse_ddl_messages(messages: DataFrame) -> DataFrame:
     ``EVENT_INSTANCE`` are skipped. Missing elements are NULL.
     """
     m = messages.filter(F.col("message_body").isNotNull())
-    m = m.withColumn("b", F.from_xml("message_body", _BODY_SCHEMA, _OPTS))
+    m = X.parse_once(X.spread(m), F.col("message_body"), _BODY_SCHEMA, _OPTS, "b")
     ok = F.col("b").isNotNull() & F.col("b._corrupt_record").isNull() & F.col("message_body").rlike(r"^\s*(<\?xml[^>]*\?>\s*)?<EVENT_INSTANCE[\s>]")
     m = m.filter(ok & F.col("b.EventType").isin(*AUDITED_KINDS))
     return m.select(

@@ -43,13 +43,13 @@ def shred_events(raw: DataFrame, names: tuple[str, ...] | None = None) -> DataFr
     if names is not None:
         raw = raw.filter(F.col("object_name").isin(*names))
     cleaned = X.clean_event_text(F.col("event_data"))
-    out = raw.select(
+    out = X.spread(raw).select(
         "server_id", "object_name", "file_name", "file_offset", "timestamp_utc",
         F.md5(F.coalesce(F.col("event_data"), F.lit(""))).alias("event_digest"),
         F.col("event_data").isNull().alias("_null_doc"),
         cleaned.alias("_clean"),
     )
-    out = out.withColumn("ev", X.parse_event(F.col("_clean")))
+    out = X.parse_once(out, F.col("_clean"), X.EVENT_SCHEMA, X.XML_OPTIONS, "ev")
     out = out.withColumn("parsed_ok", ~F.col("_null_doc") & X.parse_ok(F.col("_clean"), F.col("ev")))
     out = out.drop("_clean", "_null_doc")
     if names is not None:
@@ -400,7 +400,7 @@ def latest_deadlock_reports(raw: DataFrame, n: int = 50) -> DataFrame:
         F.col("event_ts").desc_nulls_last(), F.col("file_name").desc_nulls_last(), F.col("file_offset").desc_nulls_last()
     )
     top = reports.withColumn("deadlock_no", F.row_number().over(w).cast("bigint")).filter(F.col("deadlock_no") <= n)
-    return top.withColumn("report", F.from_xml("report_xml", DEADLOCK_SCHEMA, X.XML_OPTIONS))
+    return X.parse_once(top, F.col("report_xml"), DEADLOCK_SCHEMA, X.XML_OPTIONS, "report")
 
 
 def latest_deadlocks(raw: DataFrame, n: int = 50) -> DataFrame:

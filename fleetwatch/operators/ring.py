@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.functions import xml as X
 from fleetwatch.operators.common import K, server_snapshots
 
 SCHEDULER_MONITOR = "RING_BUFFER_SCHEDULER_MONITOR"
@@ -36,7 +37,7 @@ _OOM_SCHEMA = (
 
 def _parsed(ring: DataFrame, kind: str, schema: str) -> DataFrame:
     r = ring.filter(F.col("ring_buffer_type") == kind)
-    r = r.withColumn("x", F.from_xml("record", schema, _OPTS))
+    r = X.parse_once(X.spread(r), F.col("record"), schema, _OPTS, "x")
     ok = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull() & F.col("record").rlike(r"^\s*<Record[\s>]")
     return r.filter(ok)
 
