@@ -15,6 +15,8 @@ from fleetwatch.functions.asof import asof_lookup
 from fleetwatch.operators.common import (
     K,
     database_names,
+    distinct_requests,
+    distinct_sessions,
     distinct_texts,
     isolation_name,
     max_non_null,
@@ -39,8 +41,8 @@ def session_activity(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     Start time falls back from the request start to the last batch end to the
     login time; elapsed time is measured up to the snapshot, floored at 0.
     """
-    s = sessions.dropDuplicates().alias("s")
-    r = requests.dropDuplicates().alias("r")
+    s = distinct_sessions(sessions).alias("s")
+    r = distinct_requests(requests).alias("r")
     cond = [F.col(f"s.{c}") == F.col(f"r.{c}") for c in S] + [F.col("r.start_time") >= F.col("s.login_time")]
     j = s.join(r, cond, "left")
     has_req = F.col("r.request_id").isNotNull()
@@ -192,8 +194,8 @@ def _space_pages(space: Column) -> tuple[Column, Column]:
 
 def tempdb_usage(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Temporary-space pages allocated and held per request, or per idle session."""
-    s = sessions.dropDuplicates().select(*S, "session_space")
-    r = requests.dropDuplicates().select(*R, "task_space")
+    s = distinct_sessions(sessions).select(*S, "session_space")
+    r = distinct_requests(requests).select(*R, "task_space")
     j = s.join(r, S, "left")
     space = F.when(F.col("request_id").isNotNull(), F.col("task_space")).otherwise(F.col("session_space"))
     alloc, current = _space_pages(space)
@@ -202,7 +204,7 @@ def tempdb_usage(sessions: DataFrame, requests: DataFrame) -> DataFrame:
 
 def task_metrics(requests: DataFrame, servers: DataFrame) -> DataFrame:
     """Per request: tasks, pending I/O, context switches, thread CPU, longest runnable wait."""
-    r = requests.dropDuplicates().select(*R, "tasks")
+    r = distinct_requests(requests).select(*R, "tasks")
     ticks = server_snapshots(servers).select(*K, "ms_ticks")
     j = r.join(ticks, K, "left")
     tasks = F.coalesce(F.col("tasks"), F.array())
@@ -220,7 +222,7 @@ def task_metrics(requests: DataFrame, servers: DataFrame) -> DataFrame:
 def historical_avg_elapsed(requests: DataFrame, cache_stats: DataFrame) -> DataFrame:
     """Past average run time (ms) of each running statement, from cached statistics."""
     keys = ["server_id", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset"]
-    r = requests.filter(F.col("sql_handle").isNotNull()).dropDuplicates().select(*R, *keys[1:])
+    r = distinct_requests(requests).filter(F.col("sql_handle").isNotNull()).select(*R, *keys[1:])
     stats = cache_stats.filter(F.col("kind") == "statement").select(
         *keys, F.col("snapshot_ts").alias("stats_ts"), "total_elapsed_time", "execution_count"
     ).dropDuplicates(keys + ["stats_ts"])
@@ -231,7 +233,7 @@ def historical_avg_elapsed(requests: DataFrame, cache_stats: DataFrame) -> DataF
 
 def transaction_log_writes(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per session: start of its open transactions and log written per database."""
-    s = sessions.dropDuplicates().select(*S, F.explode("transactions").alias("t"))
+    s = distinct_sessions(sessions).select(*S, F.explode("transactions").alias("t"))
     t = s.filter((F.col("t.database_id") != 32767) & (F.col("t.transaction_begin_time") <= F.col("snapshot_ts")))
     per_db = t.groupBy(*S, F.col("t.database_id").alias("database_id")).agg(
         F.min("t.transaction_begin_time").alias("b"),
@@ -250,7 +252,7 @@ def transaction_log_writes(sessions: DataFrame, catalog: DataFrame) -> DataFrame
 
 def statement_text(requests: DataFrame, sql_texts: DataFrame, full: bool = False) -> DataFrame:
     """The statement each request runs, cut from its batch text by byte offsets."""
-    r = requests.filter(F.col("sql_handle").isNotNull()).dropDuplicates().select(
+    r = distinct_requests(requests).filter(F.col("sql_handle").isNotNull()).select(
         *R, "sql_handle", "statement_start_offset", "statement_end_offset"
     )
     texts = distinct_texts(sql_texts).select("server_id", "sql_handle", "text")
@@ -267,8 +269,8 @@ _FLAGS = [
 
 def session_options(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each session's settings; the request (lowest id) overrides isolation, lock timeout, priority."""
-    s = sessions.dropDuplicates()
-    r = requests.dropDuplicates().groupBy(*S).agg(
+    s = distinct_sessions(sessions)
+    r = distinct_requests(requests).groupBy(*S).agg(
         F.min_by(F.struct("transaction_isolation_level", "lock_timeout", "deadlock_priority"), "request_id").alias("r")
     )
     j = s.join(r, S, "left")
@@ -295,7 +297,7 @@ def request_counters(requests: DataFrame) -> DataFrame:
     ts = F.col("task_space")
     current = alloc - ts["user_objects_dealloc_page_count"] - ts["internal_objects_dealloc_page_count"]
     tasks = F.coalesce(F.col("tasks"), F.array())
-    return requests.dropDuplicates().select(
+    return distinct_requests(requests).select(
         *R, "start_time", "reads", "logical_reads", "writes", "cpu_time",
         F.col("granted_query_memory").alias("used_memory"),
         alloc.alias("tempdb_alloc"),
@@ -365,7 +367,7 @@ def snapshot_deltas(requests: DataFrame, servers: DataFrame) -> DataFrame:
 
 def agent_job_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions of agent job steps with job id and step from the program name."""
-    s = sessions.dropDuplicates().filter(F.lower("program_name").startswith("sqlagent - tsql jobstep (job 0x"))
+    s = distinct_sessions(sessions).filter(F.lower("program_name").startswith("sqlagent - tsql jobstep (job 0x"))
     return s.select(*S, T.agent_job_id(F.col("program_name")).alias("job_id"), T.agent_job_step(F.col("program_name")).alias("step_id"))
 
 
@@ -476,12 +478,12 @@ def filter_contains(activity: DataFrame, field: str, value: str) -> DataFrame:
 
 def export_report(sessions: DataFrame, spreadsheet: bool = False) -> DataFrame:
     """Captured batch text made safe to export."""
-    return sessions.dropDuplicates().select(*S, T.export_safe(F.col("input_buffer"), spreadsheet).alias("input_buffer_clean"))
+    return distinct_sessions(sessions).select(*S, T.export_safe(F.col("input_buffer"), spreadsheet).alias("input_buffer_clean"))
 
 
 def open_transactions(sessions: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Active user transactions of sessions running a request, per database, with age."""
-    s = sessions.dropDuplicates().join(requests.select(*S), S, "left_semi")
+    s = distinct_sessions(sessions).join(requests.select(*S), S, "left_semi")
     t = s.select(*S, "login_name", "host_name", F.explode("transactions").alias("t")).filter(
         (F.col("t.transaction_state") == 2) & (F.col("t.is_user_transaction") == F.lit(True))
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.common import K
+from fleetwatch.operators.common import K, distinct_requests, distinct_sessions
 from fleetwatch.sources.tables import checkpoint_root
 
 S = K + ["session_id"]
@@ -143,7 +143,7 @@ def head_blockers(requests: DataFrame) -> DataFrame:
 
 def blocking_report(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Sessions that block or are blocked, with direct victim count and head flag."""
-    edges = wait_edges(requests.dropDuplicates())
+    edges = wait_edges(distinct_requests(requests))
     out = edges.groupBy(*S).agg(F.min("blocker_id").alias("blocking_session_id"))
     inc = edges.groupBy(*K, F.col("blocker_id").alias("session_id")).agg(
         F.countDistinct("session_id").alias("direct_blocked_count")
@@ -169,7 +169,7 @@ def waiter_blocker_pairs(waits: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("session_id").isNotNull() & F.col("blocking_session_id").isNotNull()
         & (F.col("blocking_session_id") != F.col("session_id"))
     ).dropDuplicates()
-    s = sessions.dropDuplicates(S).select(*S, "login_name", "transaction_isolation_level", "input_buffer")
+    s = distinct_sessions(sessions).select(*S, "login_name", "transaction_isolation_level", "input_buffer")
     waiter = s.select(*K, F.col("session_id").alias("_wid"), F.col("login_name").alias("waiter_login"), F.col("transaction_isolation_level").alias("waiter_isolation"))
     blocker = s.select(
         *K, F.col("session_id").alias("_bid"), F.col("login_name").alias("blocker_login"),

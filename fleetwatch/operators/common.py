@@ -10,6 +10,36 @@ from fleetwatch.functions.asof import asof_lookup
 K = ["server_id", "snapshot_ts"]
 
 
+# Columns whose equal values mark rows as exact copies of each other, per table.
+COPY_KEYS = {
+    "session_samples": ["server_id", "snapshot_ts", "session_id"],
+    "request_samples": ["server_id", "snapshot_ts", "session_id", "request_id"],
+    "server_samples": ["server_id", "snapshot_ts"],
+    "config_samples": ["server_id", "snapshot_ts", "configuration_id"],
+    "database_catalog": ["server_id", "snapshot_ts", "database_id"],
+    "cache_stats": ["server_id", "snapshot_ts", "kind", "sql_handle", "statement_start_offset"],
+    "sql_texts": ["server_id", "sql_handle"],
+}
+
+
+def distinct_rows(df: DataFrame, table: str) -> DataFrame:
+    """Drop exact repeated rows of a collected table.
+
+    Rows equal in the table's key columns are copies, so deduplicating on the
+    keys gives the same rows as a whole-row distinct while hashing only the
+    keys - and leaves the data partitioned by the keys the next join uses.
+    """
+    return df.dropDuplicates(COPY_KEYS[table])
+
+
+def distinct_sessions(sessions: DataFrame) -> DataFrame:
+    return distinct_rows(sessions, "session_samples")
+
+
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    return distinct_rows(requests, "request_samples")
+
+
 def distinct_texts(sql_texts: DataFrame) -> DataFrame:
     """One text row per server and handle (a handle may be collected twice)."""
     return sql_texts.dropDuplicates(["server_id", "sql_handle"])

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.common import K, isolation_name, server_snapshots, with_settings
+from fleetwatch.operators.common import K, distinct_requests, distinct_sessions, isolation_name, server_snapshots, with_settings
 
 S = K + ["session_id"]
 
 
 def memory_grants(requests: DataFrame, waits: DataFrame) -> DataFrame:
     """Query memory grants in MB with queue position and workers, plus the session's longest wait."""
-    r = requests.filter(F.col("memory_grant").isNotNull()).dropDuplicates()
+    r = distinct_requests(requests).filter(F.col("memory_grant").isNotNull())
     g = F.col("memory_grant")
     grants = r.select(
         *S, "request_id",
@@ -88,7 +88,7 @@ def threadpool_waits(waits: DataFrame) -> DataFrame:
 
 def cpu_requests(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """User requests ranked by parallel workers (CPU time where unknown), with isolation label."""
-    r = requests.filter(F.col("session_id") >= 50).dropDuplicates()
+    r = distinct_requests(requests).filter(F.col("session_id") >= 50)
     snap = (
         sessions.select(*S, F.exists(F.coalesce("transactions", F.array()), lambda t: t["is_snapshot"] == F.lit(False)).alias("_rcsi"))
         .groupBy(*S).agg(F.bool_or("_rcsi").alias("_rcsi"))

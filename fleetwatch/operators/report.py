@@ -19,7 +19,16 @@ from fleetwatch.functions.asof import asof_lookup
 from fleetwatch.operators import activity as A
 from fleetwatch.operators import blocking as B
 from fleetwatch.operators import locks as L
-from fleetwatch.operators.common import K, database_names, distinct_texts, isolation_name, page_type, server_snapshots
+from fleetwatch.operators.common import (
+    K,
+    database_names,
+    distinct_requests,
+    distinct_sessions,
+    distinct_texts,
+    isolation_name,
+    page_type,
+    server_snapshots,
+)
 
 S = K + ["session_id"]
 R = S + ["request_id"]
@@ -32,7 +41,7 @@ def collapse_processes(requests: DataFrame, sessions: DataFrame, waits: DataFram
     a request is request 0 (sleeping). A session blocked by itself counts as
     unblocked. Session attributes are spread over every row of the request.
     """
-    tasks = requests.dropDuplicates().select(*R, F.explode("tasks").alias("t")).select(
+    tasks = distinct_requests(requests).select(*R, F.explode("tasks").alias("t")).select(
         *R, F.col("t.task_address").alias("waiting_task_address")
     )
     w = waits.filter(F.col("session_id").isNotNull()).dropDuplicates().join(tasks, S + ["waiting_task_address"], "left")
@@ -44,7 +53,7 @@ def collapse_processes(requests: DataFrame, sessions: DataFrame, waits: DataFram
         F.max("wait_duration_ms").alias("wait_duration_ms"),
         F.countDistinct("waiting_task_address").alias("tasks"),
     )
-    s = sessions.dropDuplicates(S).select(*S, "login_name", "host_name", "program_name", "open_transaction_count", "memory_usage", "most_recent_sql_handle")
+    s = distinct_sessions(sessions).select(*S, "login_name", "host_name", "program_name", "open_transaction_count", "memory_usage", "most_recent_sql_handle")
     return folded.join(s, S, "left")
 
 
@@ -56,7 +65,7 @@ def attach_plans(requests: DataFrame, cache_stats: DataFrame, mode: int = 1) ->
     """
     if mode not in (1, 2):
         raise ValueError("mode must be 1 (statement) or 2 (batch)")
-    r = requests.dropDuplicates().select(*R, "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset")
+    r = distinct_requests(requests).select(*R, "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset")
     stats = cache_stats.select(
         "server_id", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset", "kind",
         F.col("snapshot_ts").alias("stats_ts"), F.col("plan_handle").alias("cached_plan_handle"),
@@ -245,7 +254,7 @@ def currently_executing(
     Task counters are summed per request before joining, so request totals
     are not multiplied by the task count; elapsed time is floored at 0.
     """
-    r = requests.dropDuplicates().filter(F.col("status").isin(*ACTIVE_STATUS))
+    r = distinct_requests(requests).filter(F.col("status").isin(*ACTIVE_STATUS))
     if not include_system:
         r = r.filter(F.col("wait_type").isNull() | ~F.col("wait_type").isin(*IDLE_WAITS))
     tasks = F.coalesce("tasks", F.array())
@@ -254,7 +263,7 @@ def currently_executing(
         F.aggregate(tasks, F.lit(0).cast("bigint"), lambda a, t: a + F.coalesce(t["pending_io_count"], F.lit(0))).alias("pending_io"),
         (F.col("task_space.user_objects_alloc_page_count") + F.col("task_space.internal_objects_alloc_page_count")).alias("tempdb_writes_pages"),
     )
-    s = sessions.dropDuplicates(S).select(*S, "login_name", "host_name", "program_name")
+    s = distinct_sessions(sessions).select(*S, "login_name", "host_name", "program_name")
     texts = distinct_texts(sql_texts).select("server_id", "sql_handle", "text", F.col("dbid").alias("text_dbid"), F.col("objectid").alias("object_id"))
     srv = server_snapshots(servers).select(*K, "cpu_count")
     logs = catalog.select(
@@ -295,8 +304,8 @@ def running_requests(
     ``net_temp_mb`` is session plus task temporary space held; ``rank`` orders
     each snapshot longest-running first.
     """
-    r = requests.dropDuplicates().filter(F.col("session_id") > 50)
-    s = sessions.dropDuplicates(S).select(*S, "is_user_process", "group_id", "session_space", "login_name")
+    r = distinct_requests(requests).filter(F.col("session_id") > 50)
+    s = distinct_sessions(sessions).select(*S, "is_user_process", "group_id", "session_space", "login_name")
     j = r.join(s, S, "left").filter(F.coalesce("is_user_process", F.lit(True)))
     plans = attach_plans(requests, cache_stats).select(*R, "query_plan_handle", "plan_source")
     texts = distinct_texts(sql_texts).select("server_id", "sql_handle", "text")
