@@ -352,3 +352,229 @@ ORACLE_SQL: dict[str, str] = {
     "admin_connection_use": ADMIN_CONNECTION_USE_SQL,
     "session_activity": SESSION_ACTIVITY_SQL,
 }
+
+_SCHEDULER_COUNTS = """
+s AS (SELECT DISTINCT * FROM server_samples),
+p AS (SELECT server_id, snapshot_ts, version_int, socket_count,
+             len(list_filter(schedulers, lambda x: x.scheduler_id < 255 AND x.parent_node_id < 64)) AS cpus,
+             len(list_filter(schedulers, lambda x: x.scheduler_id < 255 AND x.parent_node_id < 64 AND x.is_online)) AS a,
+             len(list_distinct(list_transform(list_filter(schedulers, lambda x: x.scheduler_id < 255 AND x.parent_node_id < 64), lambda x: x.parent_node_id))) AS nodes
+      FROM s)
+"""
+
+
+def _setting_as_of(name: str, alias: str) -> str:
+    return f"""
+{alias} AS (SELECT p.server_id, p.snapshot_ts, arg_max(c.value_in_use, c.snapshot_ts) AS v
+      FROM (SELECT DISTINCT server_id, snapshot_ts FROM server_samples) p
+      JOIN (SELECT DISTINCT server_id, snapshot_ts FROM config_samples) cs ON cs.server_id = p.server_id AND cs.snapshot_ts <= p.snapshot_ts
+      LEFT JOIN config_samples c ON c.server_id = cs.server_id AND c.snapshot_ts = cs.snapshot_ts AND c.name = '{name}'
+      WHERE cs.snapshot_ts = (SELECT max(x.snapshot_ts) FROM config_samples x WHERE x.server_id = p.server_id AND x.snapshot_ts <= p.snapshot_ts)
+      GROUP BY ALL)"""
+
+
+CHECK_MAXDOP_SQL = f"""
+WITH {_SCHEDULER_COUNTS},{_setting_as_of('max degree of parallelism', 'cur')},
+r AS (SELECT p.*, cur.v AS current_maxdop, CASE WHEN nodes > 0 THEN CAST(ceil(cpus / nodes) AS BIGINT) END AS c,
+             CASE WHEN nodes > 0 THEN CAST(ceil(cpus / nodes / 2) AS BIGINT) END AS half
+      FROM p LEFT JOIN cur USING (server_id, snapshot_ts)),
+q AS (SELECT *, CASE WHEN nodes = 1 THEN least(a, 8)
+                     WHEN nodes > 1 AND (version_int >> 24) >= 13 THEN CASE WHEN c <= 15 THEN c ELSE half END
+                     WHEN nodes > 1 THEN least(c, 8) END AS uncapped FROM r)
+SELECT server_id, snapshot_ts, cpus, a AS affined_cpus, nodes AS numa_nodes,
+       CASE WHEN nodes > 1 AND (version_int >> 24) >= 13 AND c > 15 THEN least(half, 16) ELSE uncapped END AS recommended_maxdop,
+       current_maxdop,
+       CASE WHEN current_maxdop IS NULL THEN NULL WHEN current_maxdop > a THEN 'WARNING'
+            WHEN nodes = 1 AND a <= 8 THEN CASE WHEN current_maxdop = 0 OR current_maxdop = a THEN 'OK' ELSE 'WARNING' END
+            WHEN current_maxdop = 0 OR current_maxdop > uncapped THEN 'WARNING' ELSE 'OK' END AS verdict
+FROM q
+"""
+
+PROCESSOR_SUMMARY_SQL = f"""
+WITH {_SCHEDULER_COUNTS},{_setting_as_of('affinity mask', 'm1')},{_setting_as_of('affinity64 mask', 'm2')}
+SELECT server_id, snapshot_ts, cpus, a AS online_cpus, nodes AS numa_nodes, socket_count AS sockets,
+       m1.v AS affinity_mask, m2.v AS affinity64_mask
+FROM p LEFT JOIN m1 USING (server_id, snapshot_ts) LEFT JOIN m2 USING (server_id, snapshot_ts)
+"""
+
+RECOMMEND_MAX_MEMORY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM server_samples),{_setting_as_of('max server memory (MB)', 'cur')},
+b AS (SELECT server_id, snapshot_ts, total_physical_kb // 1024 AS ram_mb, edition_id, engine_edition,
+             total_physical_kb // 1024
+             - CASE WHEN total_physical_kb // 1024 <= 2048 THEN 512 WHEN total_physical_kb // 1024 <= 4096 THEN 819
+                    WHEN total_physical_kb // 1024 <= 8192 THEN 1228 WHEN total_physical_kb // 1024 <= 12288 THEN 2048
+                    WHEN total_physical_kb // 1024 <= 24576 THEN 2560 WHEN total_physical_kb // 1024 <= 32768 THEN 3072 ELSE 4096 END
+             - max_workers_count * CASE arch WHEN 32 THEN 0.5 WHEN 64 THEN 2.0 WHEN 128 THEN 4.0 END
+             - CASE WHEN arch = 32 THEN 256 ELSE 0 END AS base
+      FROM s),
+r AS (SELECT b.*, CAST(CASE WHEN ram_mb <= 32768 THEN base
+                            WHEN edition_id IN (284895786, 1293598313) THEN least(base, 65536)
+                            WHEN edition_id = -1534726760 THEN least(base, 131072)
+                            WHEN engine_edition IN (3, 8) THEN base END AS DOUBLE) AS recommended_mb, cur.v AS current_mb
+      FROM b LEFT JOIN cur USING (server_id, snapshot_ts))
+SELECT server_id, snapshot_ts, ram_mb, recommended_mb, current_mb,
+       CASE WHEN current_mb IS NULL OR recommended_mb IS NULL THEN NULL WHEN current_mb > recommended_mb THEN 'WARNING' ELSE 'OK' END AS verdict
+FROM r
+"""
+
+HISTORICAL_AVG_ELAPSED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_samples WHERE sql_handle IS NOT NULL),
+c AS (SELECT DISTINCT server_id, sql_handle, plan_handle, statement_start_offset, statement_end_offset, snapshot_ts AS cts,
+             total_elapsed_time, execution_count FROM cache_stats WHERE kind = 'statement'),
+m AS (SELECT r.server_id, r.snapshot_ts, r.session_id, r.request_id, arg_max(c.total_elapsed_time, c.cts) AS t, arg_max(c.execution_count, c.cts) AS n
+      FROM r LEFT JOIN c ON c.server_id = r.server_id AND c.sql_handle = r.sql_handle AND c.plan_handle = r.plan_handle
+           AND c.statement_start_offset = r.statement_start_offset AND c.statement_end_offset = r.statement_end_offset AND c.cts <= r.snapshot_ts
+      GROUP BY ALL)
+SELECT server_id, snapshot_ts, session_id, request_id, CASE WHEN n <> 0 THEN t // n // 1000 END AS avg_elapsed_ms FROM m
+"""
+
+SNAPSHOT_DELTAS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_samples),
+c AS (SELECT server_id, snapshot_ts, session_id, request_id, start_time, reads, logical_reads, writes, cpu_time,
+             granted_query_memory AS used_memory,
+             task_space.user_objects_alloc_page_count + task_space.internal_objects_alloc_page_count AS ta,
+             task_space.user_objects_alloc_page_count + task_space.internal_objects_alloc_page_count
+               - task_space.user_objects_dealloc_page_count - task_space.internal_objects_dealloc_page_count AS tc,
+             list_sum(list_filter(list_transform(tasks, lambda x: x.context_switches_count), lambda v: v IS NOT NULL)) AS cs,
+             list_sum(list_filter(list_transform(tasks, lambda x: x.usermode_time_ms + x.kernel_time_ms), lambda v: v IS NOT NULL)) AS th
+      FROM r),
+sv AS (SELECT DISTINCT server_id, snapshot_ts FROM server_samples),
+pv AS (SELECT k.server_id, k.snapshot_ts, (SELECT max(sv.snapshot_ts) FROM sv WHERE sv.server_id = k.server_id AND sv.snapshot_ts < k.snapshot_ts) AS prev_ts
+       FROM (SELECT DISTINCT server_id, snapshot_ts FROM r) k),
+j AS (SELECT c.server_id, c.snapshot_ts, c.session_id, c.request_id,
+             c.reads - p.reads AS d_reads, c.logical_reads - p.logical_reads AS d_lr, c.writes - p.writes AS d_w,
+             c.cpu_time - p.cpu_time AS d_cpu, c.th - p.th AS d_th, c.used_memory - p.used_memory AS d_mem,
+             c.ta - p.ta AS d_ta, c.tc - p.tc AS d_tc, c.cs - p.cs AS d_cs
+      FROM c JOIN pv USING (server_id, snapshot_ts)
+      LEFT JOIN c p ON p.server_id = c.server_id AND p.snapshot_ts = pv.prev_ts AND p.session_id = c.session_id
+                   AND p.request_id = c.request_id AND p.start_time = c.start_time)
+SELECT server_id, snapshot_ts, session_id, request_id,
+       CASE WHEN d_reads >= 0 THEN d_reads END AS reads_delta, CASE WHEN d_lr >= 0 THEN d_lr END AS logical_reads_delta,
+       CASE WHEN d_w >= 0 THEN d_w END AS writes_delta,
+       CASE WHEN (CASE WHEN d_th > 0 AND (d_th > d_cpu) THEN d_th ELSE d_cpu END) >= 0
+            THEN (CASE WHEN d_th > 0 AND (d_th > d_cpu) THEN d_th ELSE d_cpu END) END AS cpu_delta,
+       CASE WHEN d_mem >= 0 THEN d_mem END AS used_memory_delta, CASE WHEN d_ta >= 0 THEN d_ta END AS tempdb_alloc_delta,
+       d_tc AS tempdb_current_delta, CASE WHEN d_cs >= 0 THEN d_cs END AS context_switches_delta
+FROM j
+"""
+
+TASK_METRICS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_samples), s AS (SELECT DISTINCT server_id, snapshot_ts, ms_ticks FROM server_samples)
+SELECT r.server_id, r.snapshot_ts, r.session_id, r.request_id, len(tasks) AS task_count,
+       list_sum(list_filter(list_transform(tasks, lambda x: x.pending_io_count), lambda v: v IS NOT NULL)) AS pending_io,
+       list_sum(list_filter(list_transform(tasks, lambda x: x.context_switches_count), lambda v: v IS NOT NULL)) AS context_switches,
+       list_sum(list_filter(list_transform(tasks, lambda x: x.usermode_time_ms + x.kernel_time_ms), lambda v: v IS NOT NULL)) AS thread_cpu_ms,
+       list_max(list_filter(list_transform(list_filter(tasks, lambda x: x.task_state = 'RUNNABLE'), lambda x: s.ms_ticks - x.wait_resumed_ms_ticks), lambda v: v IS NOT NULL)) AS max_runnable_ms
+FROM r LEFT JOIN s USING (server_id, snapshot_ts)
+"""
+
+TOP_WAIT_PER_REQUEST_SQL = """
+WITH w AS (SELECT DISTINCT * FROM waiting_samples WHERE session_id IS NOT NULL),
+b AS (SELECT *, coalesce(wait_type = 'CXPACKET' OR wait_duration_ms = 0, false) AS blank FROM w),
+r AS (SELECT *, row_number() OVER (PARTITION BY server_id, snapshot_ts, session_id
+          ORDER BY blank, coalesce(starts_with(wait_type, 'LCK_M_'), false) DESC, wait_duration_ms DESC NULLS LAST,
+                   blocking_session_id DESC NULLS LAST, exec_context_id NULLS LAST, waiting_task_address) AS rn FROM b)
+SELECT server_id, snapshot_ts, session_id,
+       CASE WHEN NOT blank THEN wait_type END AS wait_type, CASE WHEN NOT blank THEN wait_duration_ms END AS wait_duration_ms,
+       CASE WHEN NOT blank THEN blocking_session_id END AS blocking_session_id,
+       CASE WHEN NOT blank THEN resource_description END AS resource_description,
+       CASE WHEN NOT blank THEN '(' || wait_duration_ms || 'ms)' || wait_type END AS wait_text
+FROM r WHERE rn = 1
+"""
+
+WAIT_SUMMARY_SQL = """
+WITH t AS (SELECT server_id, snapshot_ts, session_id, wait_type, waiting_task_address, max(wait_duration_ms) AS d
+           FROM waiting_samples WHERE session_id IS NOT NULL AND wait_duration_ms > 0 GROUP BY ALL),
+y AS (SELECT server_id, snapshot_ts, session_id, wait_type, count(*) AS n, min(d) AS mn, max(d) AS mx, sum(d) // count(*) AS av
+      FROM t GROUP BY ALL),
+e AS (SELECT *, '(' || n || 'x: ' || CASE WHEN mn = mx THEN CAST(mn AS VARCHAR) WHEN n = 2 THEN mn || '/' || mx ELSE mn || '/' || av || '/' || mx END
+                || 'ms)' || coalesce(wait_type, '') AS entry FROM y)
+SELECT server_id, snapshot_ts, session_id, string_agg(entry, ', ' ORDER BY n DESC, wait_type NULLS FIRST) AS wait_info,
+       count(DISTINCT wait_type) AS wait_types
+FROM e GROUP BY ALL
+"""
+
+TRANSACTION_LOG_WRITES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM session_samples),
+t AS (SELECT server_id, snapshot_ts, session_id, unnest(transactions) AS t FROM s),
+k AS (SELECT * FROM t WHERE t.database_id <> 32767 AND t.transaction_begin_time <= snapshot_ts),
+n AS (SELECT server_id, database_id, arg_max(name, snapshot_ts) AS database_name FROM database_catalog GROUP BY ALL),
+d AS (SELECT k.server_id, snapshot_ts, session_id, k.t.database_id AS database_id, min(k.t.transaction_begin_time) AS b,
+             sum(k.t.log_record_count) AS rec, sum(k.t.log_bytes_used) AS bytes FROM k GROUP BY ALL),
+e AS (SELECT d.*, coalesce(n.database_name, CAST(d.database_id AS VARCHAR)) AS nm FROM d LEFT JOIN n USING (server_id, database_id))
+SELECT server_id, snapshot_ts, session_id, min(b) AS tran_start_time,
+       string_agg(nm || ': ' || rec || ' (' || (bytes // 1024) || ' kB)', ', ' ORDER BY nm) AS tran_log_writes
+FROM e GROUP BY ALL
+"""
+
+AGENT_JOB_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM session_samples WHERE starts_with(lower(program_name), 'sqlagent - tsql jobstep (job 0x')),
+h AS (SELECT *, lower(regexp_extract(program_name, '(?i)^SQLAgent - TSQL JobStep \\(Job 0x([0-9a-f]{32})', 1)) AS x FROM s)
+SELECT server_id, snapshot_ts, session_id,
+       CASE WHEN length(x) = 32 THEN substr(x, 7, 2) || substr(x, 5, 2) || substr(x, 3, 2) || substr(x, 1, 2) || '-' ||
+            substr(x, 11, 2) || substr(x, 9, 2) || '-' || substr(x, 15, 2) || substr(x, 13, 2) || '-' ||
+            substr(x, 17, 4) || '-' || substr(x, 21, 12) END AS job_id,
+       CASE WHEN regexp_matches(program_name, ': Step ([^)]*)\\)') THEN TRY_CAST(regexp_extract(program_name, ': Step ([^)]*)\\)', 1) AS BIGINT) END AS step_id
+FROM h
+"""
+
+DATABASE_SCOPE_SQL = """
+SELECT server_id, snapshot_ts, database_id, name, replica_role,
+       coalesce(state = 0 AND database_id >= 5 AND NOT coalesce(replica_role = 'SECONDARY' AND (secondary_allow_connections IS NULL OR secondary_allow_connections = 'NO'), false), false) AS is_inspectable
+FROM database_catalog
+"""
+
+MEMORY_GRANTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_samples WHERE memory_grant IS NOT NULL),
+w AS (SELECT server_id, snapshot_ts, session_id, wait_type, wait_duration_ms,
+             row_number() OVER (PARTITION BY server_id, snapshot_ts, session_id ORDER BY wait_duration_ms DESC NULLS LAST, wait_type NULLS LAST) AS rn
+      FROM waiting_samples WHERE session_id IS NOT NULL)
+SELECT r.server_id, r.snapshot_ts, r.session_id, r.request_id, memory_grant.request_time, memory_grant.grant_time,
+       memory_grant.requested_memory_kb / 1024.0 AS requested_mb, memory_grant.granted_memory_kb / 1024.0 AS granted_mb,
+       memory_grant.ideal_memory_kb / 1024.0 AS ideal_mb, memory_grant.required_memory_kb / 1024.0 AS required_mb,
+       memory_grant.used_memory_kb / 1024.0 AS used_mb, memory_grant.max_used_memory_kb / 1024.0 AS max_used_mb,
+       memory_grant.queue_id, memory_grant.wait_order, memory_grant.is_next_candidate, memory_grant.dop, memory_grant.query_cost,
+       w.wait_type, w.wait_duration_ms
+FROM r LEFT JOIN w ON w.server_id = r.server_id AND w.snapshot_ts = r.snapshot_ts AND w.session_id = r.session_id AND w.rn = 1
+"""
+
+WAITER_BLOCKER_PAIRS_SQL = """
+WITH w AS (SELECT DISTINCT * FROM waiting_samples WHERE session_id IS NOT NULL AND blocking_session_id IS NOT NULL AND blocking_session_id <> session_id),
+s AS (SELECT DISTINCT server_id, snapshot_ts, session_id, login_name, transaction_isolation_level, input_buffer FROM session_samples)
+SELECT w.server_id, w.snapshot_ts, w.waiting_task_address, w.session_id AS waiter_session_id, w.blocking_session_id AS blocker_session_id,
+       w.wait_type, w.wait_duration_ms, w.resource_description, ws.login_name AS waiter_login, bs.login_name AS blocker_login,
+       ws.transaction_isolation_level AS waiter_isolation, bs.transaction_isolation_level AS blocker_isolation, bs.input_buffer AS blocker_text,
+       NOT EXISTS (SELECT 1 FROM w x WHERE x.server_id = w.server_id AND x.snapshot_ts = w.snapshot_ts AND x.session_id = w.blocking_session_id) AS is_head_blocker,
+       CASE w.blocking_session_id WHEN -2 THEN 'orphaned' WHEN -3 THEN 'deferred' WHEN -4 THEN 'latch' ELSE 'session' END AS blocker_kind
+FROM w LEFT JOIN s ws ON ws.server_id = w.server_id AND ws.snapshot_ts = w.snapshot_ts AND ws.session_id = w.session_id
+LEFT JOIN s bs ON bs.server_id = w.server_id AND bs.snapshot_ts = w.snapshot_ts AND bs.session_id = w.blocking_session_id
+"""
+
+BLOCK_LEADERS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT server_id, snapshot_ts, session_id AS src, blocking_session_id AS dst FROM request_samples
+                     WHERE blocking_session_id > 0 AND blocking_session_id <> session_id),
+reach(server_id, snapshot_ts, src, dst) AS (
+    SELECT * FROM e
+    UNION
+    SELECT r.server_id, r.snapshot_ts, r.src, e.dst FROM reach r JOIN e ON e.server_id = r.server_id AND e.snapshot_ts = r.snapshot_ts AND e.src = r.dst),
+c AS (SELECT server_id, snapshot_ts, dst AS session_id, count(DISTINCT src) AS n FROM reach WHERE src <> dst GROUP BY ALL)
+SELECT s.server_id, s.snapshot_ts, s.session_id, coalesce(c.n, 0) AS blocked_count
+FROM (SELECT DISTINCT server_id, snapshot_ts, session_id FROM session_samples) s LEFT JOIN c USING (server_id, snapshot_ts, session_id)
+"""
+
+ORACLE_SQL.update({
+    "check_maxdop": CHECK_MAXDOP_SQL,
+    "processor_summary": PROCESSOR_SUMMARY_SQL,
+    "recommend_max_memory": RECOMMEND_MAX_MEMORY_SQL,
+    "historical_avg_elapsed": HISTORICAL_AVG_ELAPSED_SQL,
+    "snapshot_deltas": SNAPSHOT_DELTAS_SQL,
+    "task_metrics": TASK_METRICS_SQL,
+    "top_wait_per_request": TOP_WAIT_PER_REQUEST_SQL,
+    "wait_summary": WAIT_SUMMARY_SQL,
+    "transaction_log_writes": TRANSACTION_LOG_WRITES_SQL,
+    "agent_job_sessions": AGENT_JOB_SESSIONS_SQL,
+    "database_scope": DATABASE_SCOPE_SQL,
+    "memory_grants": MEMORY_GRANTS_SQL,
+    "waiter_blocker_pairs": WAITER_BLOCKER_PAIRS_SQL,
+    "block_leaders": BLOCK_LEADERS_SQL,
+})
