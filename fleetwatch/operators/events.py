@@ -34,12 +34,13 @@ def read_event_files(spark, path: str) -> DataFrame:
     )
 
 
-def shred_events(raw: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:
+def shred_events(raw: DataFrame, names: tuple[str, ...] | None = None, keep_text: bool = False) -> DataFrame:
     """Parse each event row once (U+0003 replaced first).
 
     Keeps the raw key columns, a digest of the raw document, the parsed
     struct ``ev`` and a flag ``parsed_ok`` (document parses, root ``event``).
-    With ``names``, only rows of those event kinds are parsed.
+    With ``names``, only rows of those event kinds are parsed; ``keep_text``
+    keeps the cleaned document as ``event_text``.
     """
     if names is not None:
         raw = raw.filter(F.col("object_name").isin(*names))
@@ -52,7 +53,10 @@ def shred_events(raw: DataFrame, names: tuple[str, ...] | None = None) -> DataFr
     )
     out = X.parse_once(out, F.col("_clean"), X.EVENT_SCHEMA, X.XML_OPTIONS, "ev")
     out = out.withColumn("parsed_ok", ~F.col("_null_doc") & X.parse_ok(F.col("_clean"), F.col("ev")))
-    out = out.drop("_clean", "_null_doc")
+    if keep_text:
+        out = out.withColumnRenamed("_clean", "event_text").drop("_null_doc")
+    else:
+        out = out.drop("_clean", "_null_doc")
     if names is not None:
         out = out.withColumn("parsed_ok", F.col("parsed_ok") & F.col("ev._name").isin(*names))
     return out
@@ -381,9 +385,12 @@ def latest_deadlock_reports(raw: DataFrame, n: int = 50) -> DataFrame:
     The top-n filter runs before the report is parsed, and Spark applies it
     per partition before the shuffle (window group limit).
     """
+    # The report is cut from the original document text: a nested document
+    # handed back by from_xml has its text content unescaped and may not parse.
+    report = F.regexp_extract(F.col("event_text"), r"(?s)(<deadlock[\s>].*</deadlock>)", 1)
     reports = distinct_events(
-        shred_events(raw, (DEADLOCK_EVENT,)),
-        [event_ts(), _data("xml_report").alias("report_xml")],
+        shred_events(raw, (DEADLOCK_EVENT,), keep_text=True),
+        [event_ts(), F.when(report != "", report).alias("report_xml")],
     )
     w = Window.partitionBy("server_id").orderBy(
         F.col("event_ts").desc_nulls_last(), F.col("file_name").desc_nulls_last(), F.col("file_offset").desc_nulls_last()

@@ -132,3 +132,52 @@ def test_ingest_maps_match_python_reading(spark, base):
     rows = E.shredded_event_rows(E.shred_events(Tables(spark, base).xe_events)).collect()
     got = Counter((x.server_id, x.file_offset, x.event_name, tuple(sorted(x.data.items())), tuple(sorted(x.actions.items()))) for x in rows)
     assert got == want
+
+
+def test_hourly_counts_overview_and_timeline(spark, base):
+    events = parsed_events(base)
+    hours = Counter()
+    per_server = {}
+    for r, root in events:
+        when = ts(root.get("timestamp")).replace(minute=0, second=0, microsecond=0)
+        name = root.get("name")
+        kind = "e" if name == "error_reported" else "s" if name in E.STATEMENT_EVENTS else "d" if name == "xml_deadlock_report" else None
+        hours[(r["server_id"], when, kind)] += 1
+        if name == "error_reported":
+            n, t0 = per_server.get(r["server_id"], (0, None))
+            t = ts(root.get("timestamp"))
+            per_server[r["server_id"]] = (n + 1, t if t0 is None or t < t0 else t0)
+    got = {(x.server_id, x.hour_start): (x.errors, x.statements, x.deadlocks) for x in E.hourly_event_counts(Tables(spark, base).xe_events).collect()}
+    keys = {(s, h) for s, h, _ in hours}
+    want = {k: (hours[(*k, "e")], hours[(*k, "s")], hours[(*k, "d")]) for k in keys}
+    assert got == want
+    errors = E.error_events(Tables(spark, base).xe_events)
+    assert {x.server_id: (x.error_count, x.first_error_ts) for x in E.error_overview(errors).collect()} == per_server
+
+
+def test_latest_deadlocks_and_frames_match_python_reading(spark, base):
+    reports = []
+    for r, root in parsed_events(base):
+        if root.get("name") != "xml_deadlock_report":
+            continue
+        rep = first(root, "data", "xml_report").find("value/deadlock")
+        reports.append((r["server_id"], ts(root.get("timestamp")), r["file_name"], r["file_offset"], rep))
+    ranked = {}
+    for s in {x[0] for x in reports}:
+        mine = sorted([x for x in reports if x[0] == s], key=lambda x: (x[1], x[2], x[3]), reverse=True)[:50]
+        for i, x in enumerate(mine, 1):
+            ranked[(s, i)] = x
+    got = {(x.server_id, x.deadlock_no): (x.file_offset, x.process_count, x.victim_count) for x in E.latest_deadlocks(Tables(spark, base).xe_events).collect()}
+    want = {k: (x[3], len(x[4].findall("process-list/process")), len(x[4].findall("victim-list/victimProcess"))) for k, x in ranked.items()}
+    assert got == want
+    frames = Counter()
+    for (s, no), x in ranked.items():
+        victims = {v.get("id") for v in x[4].findall("victim-list/victimProcess")}
+        for p in x[4].findall("process-list/process"):
+            for i, f in enumerate(p.findall("executionStack/frame"), 1):
+                frames[(s, no, p.get("id"), i, p.get("id") in victims, f.get("sqlhandle"), as_int(f.get("stmtstart")))] += 1
+    got_frames = Counter(
+        (x.server_id, x.deadlock_no, x.process_id, x.frame_no, x.is_victim, x.sqlhandle, x.stmtstart)
+        for x in E.deadlock_frames(E.latest_deadlock_reports(Tables(spark, base).xe_events, 50)).collect()
+    )
+    assert got_frames == frames
