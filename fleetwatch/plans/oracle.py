@@ -578,3 +578,62 @@ ORACLE_SQL.update({
     "waiter_blocker_pairs": WAITER_BLOCKER_PAIRS_SQL,
     "block_leaders": BLOCK_LEADERS_SQL,
 })
+
+EXPORT_REPORT_SQL = """
+SELECT server_id, snapshot_ts, session_id,
+       replace(regexp_replace(input_buffer, '[\\x01-\\x08\\x0B\\x0C\\x0E-\\x1F]', '?', 'g'), chr(0), '') AS input_buffer_clean
+FROM (SELECT DISTINCT * FROM session_samples)
+"""
+
+BLOCKED_RESOURCES_SQL = """
+WITH w AS (SELECT DISTINCT * FROM waiting_samples WHERE starts_with(wait_type, 'LCK_M_')),
+p AS (SELECT *, CASE WHEN resource_description IS NOT NULL THEN regexp_extract(resource_description, '^\\s*(\\S+)', 1) END AS lock_type,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)dbid=') THEN TRY_CAST(regexp_extract(resource_description, '(^|\\s)dbid=(\\S*)', 2) AS BIGINT) END AS database_id,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)objid=') THEN TRY_CAST(regexp_extract(resource_description, '(^|\\s)objid=(\\S*)', 2) AS BIGINT) END AS object_id,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)hobtid=') THEN TRY_CAST(regexp_extract(resource_description, '(^|\\s)hobtid=(\\S*)', 2) AS BIGINT) END AS hobt,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)associatedObjectId=') THEN TRY_CAST(regexp_extract(resource_description, '(^|\\s)associatedObjectId=(\\S*)', 2) AS BIGINT) END AS assoc,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)fileid=') THEN TRY_CAST(regexp_extract(resource_description, '(^|\\s)fileid=(\\S*)', 2) AS BIGINT) END AS file_id,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)pageid=') THEN TRY_CAST(regexp_extract(resource_description, '(^|\\s)pageid=(\\S*)', 2) AS BIGINT) END AS page_id,
+             CASE WHEN regexp_matches(resource_description, '(^|\\s)hash=') THEN regexp_extract(resource_description, '(^|\\s)hash=(\\S*)', 2) END AS app_hash,
+             CASE WHEN regexp_matches(resource_description, 'classid=.*? dbid=') THEN regexp_extract(resource_description, 'classid=(.*?) dbid=', 1) END AS metadata_class
+      FROM w),
+n AS (SELECT server_id, database_id, arg_max(name, snapshot_ts) AS database_name FROM database_catalog GROUP BY ALL)
+SELECT p.server_id, snapshot_ts, waiting_task_address, session_id, lock_type, p.database_id, n.database_name, object_id,
+       CASE WHEN lock_type IN ('pagelock', 'ridlock') THEN coalesce(assoc, hobt) ELSE hobt END AS hobt_id,
+       file_id, page_id, app_hash, metadata_class
+FROM p LEFT JOIN n ON n.server_id = p.server_id AND n.database_id = p.database_id
+"""
+
+FILTER_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM session_samples), r AS (SELECT DISTINCT * FROM request_samples),
+a AS (SELECT s.server_id, s.snapshot_ts, s.session_id, r.request_id, s.is_user_process, s.open_transaction_count
+      FROM s LEFT JOIN r ON r.server_id = s.server_id AND r.snapshot_ts = s.snapshot_ts AND r.session_id = s.session_id AND r.start_time >= s.login_time),
+o AS (SELECT DISTINCT server_id, snapshot_ts, collector_session_id FROM server_samples)
+SELECT a.server_id, a.snapshot_ts, a.session_id, a.request_id
+FROM a LEFT JOIN o USING (server_id, snapshot_ts)
+WHERE (o.collector_session_id IS NULL OR a.session_id <> o.collector_session_id)
+  AND coalesce(a.is_user_process, true)
+  AND (a.request_id IS NOT NULL OR a.open_transaction_count > 0)
+"""
+
+INCLUDE_BLOCKERS_SQL = """
+WITH RECURSIVE sel AS (""" + FILTER_SESSIONS_SQL.replace("SELECT a.server_id, a.snapshot_ts, a.session_id, a.request_id", "SELECT DISTINCT a.server_id, a.snapshot_ts, a.session_id") + """),
+present AS (SELECT DISTINCT server_id, snapshot_ts, session_id FROM session_samples),
+e AS (SELECT DISTINCT server_id, snapshot_ts, session_id, blocking_session_id AS b FROM request_samples
+      WHERE blocking_session_id > 0 AND blocking_session_id <> session_id),
+walk(server_id, snapshot_ts, session_id) AS (
+    SELECT * FROM sel
+    UNION
+    SELECT w.server_id, w.snapshot_ts, e.b FROM walk w JOIN e ON e.server_id = w.server_id AND e.snapshot_ts = w.snapshot_ts AND e.session_id = w.session_id
+    JOIN present p ON p.server_id = w.server_id AND p.snapshot_ts = w.snapshot_ts AND p.session_id = e.b)
+SELECT w.server_id, w.snapshot_ts, w.session_id,
+       NOT EXISTS (SELECT 1 FROM sel WHERE sel.server_id = w.server_id AND sel.snapshot_ts = w.snapshot_ts AND sel.session_id = w.session_id) AS added
+FROM (SELECT DISTINCT * FROM walk) w
+"""
+
+ORACLE_SQL.update({
+    "export_report": EXPORT_REPORT_SQL,
+    "blocked_resources": BLOCKED_RESOURCES_SQL,
+    "filter_sessions": FILTER_SESSIONS_SQL,
+    "include_blockers": INCLUDE_BLOCKERS_SQL,
+})
