@@ -61,9 +61,17 @@ def first_delivery(events: DataFrame) -> DataFrame:
 
 
 def with_client_host(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the issuing session's host: its latest session sample at or before the event."""
-    s = sessions.select("server_id", F.col("session_id").alias("spid"), F.col("snapshot_ts").alias("_ts"), "host_name").dropDuplicates(
-        ["server_id", "spid", "_ts"]
+    """Add the issuing session's host: its latest session sample at or before the event.
+
+    Session samples are first cut down to the sessions that issued DDL (a
+    semi join with the few audited events), so the as-of lookup never
+    shuffles the whole session table.
+    """
+    issuers = events.select("server_id", "spid").where(F.col("spid").isNotNull()).distinct()
+    s = (
+        sessions.select("server_id", F.col("session_id").alias("spid"), F.col("snapshot_ts").alias("_ts"), "host_name")
+        .join(issuers, ["server_id", "spid"], "left_semi")
+        .dropDuplicates(["server_id", "spid", "_ts"])
     )
     return asof_lookup(events, s, ["server_id", "spid"], "post_time", "_ts", ["host_name"])
 
