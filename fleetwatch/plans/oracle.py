@@ -637,3 +637,15 @@ ORACLE_SQL.update({
     "filter_sessions": FILTER_SESSIONS_SQL,
     "include_blockers": INCLUDE_BLOCKERS_SQL,
 })
+
+
+def _ingest_counts(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, server_id, snapshot_ts, sum(n) AS rows_read, count(*) AS rows_kept
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY ALL"""
+
+
+SNAPSHOT_INGEST_SQL = "\nUNION ALL\n".join(
+    _ingest_counts(t) for t in ("session_samples", "request_samples", "waiting_samples", "lock_samples", "server_samples")
+)
+
+ORACLE_SQL["snapshot_ingest"] = SNAPSHOT_INGEST_SQL
