@@ -498,3 +498,47 @@ def open_transactions(sessions: DataFrame, requests: DataFrame, catalog: DataFra
         *S, "transaction_id", "database_id", "database_name", "transaction_begin_time", age.alias("age_seconds"),
         "login_name", "host_name",
     )
+
+
+def wait_resource_labels(waits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each waiting task with a readable label of what it waits on.
+
+    Page latches read as ``database:file:page (page kind)`` with the database
+    name; parallel exchanges as the plan node id; lock waits as lock kind and
+    object or storage unit; remote calls as the linked server; thread-pool
+    waits as ``threadpool``. Anything else keeps its description.
+    """
+    w = waits.filter(F.col("session_id").isNotNull()).dropDuplicates()
+    d = F.col("resource_description")
+    page = F.when(d.rlike(_PAGE_RESOURCE), F.regexp_extract(d, _PAGE_RESOURCE, 3).try_cast("bigint"))
+    dbid = F.coalesce(
+        F.when(d.rlike(_PAGE_RESOURCE), F.regexp_extract(d, _PAGE_RESOURCE, 1).try_cast("bigint")),
+        F.regexp_extract(d, r"(?:^|\s)dbid=(\d+)", 1).try_cast("bigint"),
+    )
+    node = F.regexp_extract(d, r"nodeId=(\d+)", 1)
+    lock_kind = F.regexp_extract(d, r"^\s*(\w+lock)\b", 1)
+    obj = F.coalesce(
+        F.regexp_extract(d, r"objid=(\d+)", 1).try_cast("bigint"),
+        F.regexp_extract(d, r"associatedObjectId=(\d+)", 1).try_cast("bigint"),
+        F.regexp_extract(d, r"hobtid=(\d+)", 1).try_cast("bigint"),
+    )
+    remote = F.regexp_extract(d, r"RemoteServer=(\S+)", 1)
+    shaped = w.select(*K, "waiting_task_address", "session_id", "wait_type", "wait_duration_ms", "resource_description",
+                      page.alias("_page"), dbid.alias("database_id"), node.alias("_node"), lock_kind.alias("_lock"),
+                      obj.alias("_obj"), remote.alias("_remote"))
+    named = shaped.join(database_names(catalog), ["server_id", "database_id"], "left")
+    label = (
+        F.when(F.col("_page").isNotNull(), F.concat(
+            F.coalesce(F.col("database_name"), F.col("database_id").cast("string")), F.lit(":"),
+            F.regexp_extract(d, _PAGE_RESOURCE, 2), F.lit(":"), F.col("_page").cast("string"),
+            F.lit(" ("), page_type(F.col("_page")), F.lit(")"),
+        ))
+        .when(F.col("_node") != "", F.concat(F.lit("exchange node "), F.col("_node")))
+        .when(F.col("_lock") != "", F.concat_ws(" ", F.col("_lock"), F.coalesce(F.col("database_name"), F.col("database_id").cast("string")),
+                                               F.col("_obj").cast("string")))
+        .when(F.col("_remote") != "", F.concat(F.lit("remote "), F.col("_remote")))
+        .when(F.col("wait_type") == "THREADPOOL", F.lit("threadpool"))
+        .otherwise(d)
+    )
+    return named.select(*K, "waiting_task_address", "session_id", "wait_type", "wait_duration_ms", "database_id",
+                        "database_name", label.alias("resource_label"))

@@ -438,3 +438,19 @@ def health_findings(
         ),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def memory_node_distribution(servers: DataFrame) -> DataFrame:
+    """Memory in MB per memory node of each server sample, from the allocator clerks.
+
+    Shows how memory spreads over NUMA nodes; node 64 holds the allocations
+    of the dedicated admin connection.
+    """
+    c = server_snapshots(servers).select(*K, F.explode("memory_clerks").alias("c"))
+    kb = (
+        F.coalesce(F.col("c.pages_kb"), F.lit(0)) + F.coalesce(F.col("c.virtual_memory_committed_kb"), F.lit(0))
+        + F.coalesce(F.col("c.shared_memory_committed_kb"), F.lit(0)) + F.coalesce(F.col("c.awe_allocated_kb"), F.lit(0))
+    )
+    per = c.groupBy(*K, F.col("c.memory_node_id").alias("memory_node_id")).agg(F.sum(kb).alias("_kb"))
+    share = F.col("_kb") * 100.0 / F.sum("_kb").over(Window.partitionBy(*K))
+    return per.select(*K, "memory_node_id", F.expr("_kb div 1024").alias("memory_mb"), F.round(share, 2).alias("share_pct"))

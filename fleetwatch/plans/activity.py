@@ -157,3 +157,8 @@ def resolve_lock_objects(spark: SparkSession, base: str) -> DataFrame:
 def lock_tree(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return L.lock_tree(t.lock_samples, t.database_catalog)
+
+
+def wait_resource_labels(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return A.wait_resource_labels(t.waiting_samples, t.database_catalog)

@@ -187,3 +187,7 @@ def skewed_lookup(spark: SparkSession, base: str, value: str | None = "CXPACKET"
 def invoice_line_profit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return W.invoice_line_profit(t.orders, t.lineitem)
+
+
+def memory_node_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return H.memory_node_distribution(Tables(spark, base).server_samples)

@@ -649,3 +649,15 @@ SNAPSHOT_INGEST_SQL = "\nUNION ALL\n".join(
 )
 
 ORACLE_SQL["snapshot_ingest"] = SNAPSHOT_INGEST_SQL
+
+MEMORY_NODE_DISTRIBUTION_SQL = """
+WITH c AS (SELECT server_id, snapshot_ts, unnest(memory_clerks) AS c FROM (SELECT DISTINCT * FROM server_samples)),
+n AS (SELECT server_id, snapshot_ts, c.memory_node_id AS memory_node_id,
+             sum(coalesce(c.pages_kb, 0) + coalesce(c.virtual_memory_committed_kb, 0) + coalesce(c.shared_memory_committed_kb, 0)
+                 + coalesce(c.awe_allocated_kb, 0)) AS kb FROM c GROUP BY ALL)
+SELECT server_id, snapshot_ts, memory_node_id, CAST(kb // 1024 AS BIGINT) AS memory_mb,
+       round(kb * 100.0 / sum(kb) OVER (PARTITION BY server_id, snapshot_ts), 2) AS share_pct
+FROM n
+"""
+
+ORACLE_SQL["memory_node_distribution"] = MEMORY_NODE_DISTRIBUTION_SQL

@@ -81,3 +81,19 @@ def test_include_blockers_adds_transitive_present_blockers(spark):
     selected = s.filter("session_id in (51, 54)")
     got = {(row.session_id, row.added) for row in B.include_blockers(selected, s, r).collect()}
     assert got == {(51, False), (54, False), (52, True), (53, True)}
+
+
+def test_wait_resource_labels(spark):
+    from fleetwatch.operators.activity import wait_resource_labels
+
+    # Made-up wait rows covering each kind of resource text.
+    waits = frame(spark, "waiting_samples", [
+        {"server_id": 1, "snapshot_ts": TS, "waiting_task_address": "0x1", "session_id": 60, "wait_type": "PAGELATCH_UP", "resource_description": "7:1:8088"},
+        {"server_id": 1, "snapshot_ts": TS, "waiting_task_address": "0x2", "session_id": 61, "wait_type": "CXPACKET", "resource_description": "exchangeEvent id=Pipe1 nodeId=4 tid=2"},
+        {"server_id": 1, "snapshot_ts": TS, "waiting_task_address": "0x3", "session_id": 62, "wait_type": "LCK_M_IS", "resource_description": "objectlock lockPartition=0 objid=99 subresource=FULL dbid=7 id=lock1 mode=IS"},
+        {"server_id": 1, "snapshot_ts": TS, "waiting_task_address": "0x4", "session_id": 63, "wait_type": "OLEDB", "resource_description": "RemoteServer=LNK_A"},
+        {"server_id": 1, "snapshot_ts": TS, "waiting_task_address": "0x5", "session_id": 64, "wait_type": "THREADPOOL", "resource_description": "threadpool id=scheduler1"},
+    ])
+    catalog = frame(spark, "database_catalog", [{"server_id": 1, "snapshot_ts": TS, "database_id": 7, "name": "Sales"}])
+    got = {r.session_id: r.resource_label for r in wait_resource_labels(waits, catalog).collect()}
+    assert got == {60: "Sales:1:8088 (PFS)", 61: "exchange node 4", 62: "objectlock Sales 99", 63: "remote LNK_A", 64: "threadpool"}
