@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwatch.operators import activity as A
 from fleetwatch.operators import blocking as B
 from fleetwatch.operators import locks as L
-from fleetwatch.sources.tables import Tables
+from fleetwatch.sources.tables import Tables, publish
 
 
 def _activity(t: Tables) -> DataFrame:
@@ -97,7 +97,7 @@ def export_report(spark: SparkSession, base: str, spreadsheet: bool = False, out
     """Cleaned batch text per session; written as CSV with a header when ``output`` is given."""
     report = A.export_report(Tables(spark, base).session_samples, spreadsheet)
     if output:
-        report.write.mode("overwrite").option("header", "true").csv(output)
+        publish(report, output, fmt="csv")
     return report
 
 

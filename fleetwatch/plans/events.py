@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import events as E
-from fleetwatch.sources.tables import Tables, state_dir
+from fleetwatch.sources.tables import Tables, publish, state_dir, write_partitioned_by_date
 
 
 def event_file_ingest(spark: SparkSession, base: str, output: str | None = None, quarantine_output: str | None = None) -> DataFrame:
@@ -23,9 +23,8 @@ def event_file_ingest(spark: SparkSession, base: str, output: str | None = None,
     shredded = E.shred_events(Tables(spark, base).xe_events)
     rows = E.shredded_event_rows(shredded)
     if quarantine_output:
-        E.quarantine(shredded).write.mode("overwrite").parquet(quarantine_output)
+        publish(E.quarantine(shredded), quarantine_output)
     if output:
-        from fleetwatch.sources.tables import write_partitioned_by_date
         write_partitioned_by_date(rows, output, "event_ts")
     return rows
 
@@ -49,7 +48,7 @@ def error_report(spark: SparkSession, base: str, output: str | None = None) -> D
     enriched = E.enrich_errors(E.error_events(t.xe_events), t.sql_texts, t.database_catalog)
     report = E.error_summary(enriched)
     if output:
-        report.write.mode("overwrite").parquet(output)
+        publish(report, output)
     return report
 
 
@@ -83,10 +82,11 @@ def error_history_retention(
 ) -> DataFrame:
     """Append the dated error summary to a history table and read it back.
 
-    The history is partitioned by ``log_date``: a load replaces the partition
-    of its own date, loads older than ``keep_days`` before ``log_date`` are
-    deleted, and the read-back prunes to partitions from ``from_date`` on.
-    ``history`` defaults to a folder below the session's checkpoint folder.
+    The history is partitioned by ``log_date``: a load replaces the rows of
+    its own date, loads older than ``keep_days`` before ``log_date`` are
+    dropped from the new version, and the read-back prunes to partitions from
+    ``from_date`` on. ``history`` defaults to a folder next to the session's
+    checkpoint folder.
     """
     from fleetwatch.operators.history import replace_and_expire, read_history
 
@@ -113,7 +113,7 @@ def statement_duration_report(spark: SparkSession, base: str, output: str | None
     statements = E.filter_statement_events(E.statement_events(Tables(spark, base).xe_events))
     report = E.duration_by_object(statements)
     if output:
-        report.write.mode("overwrite").parquet(output)
+        publish(report, output)
     return report
 
 
@@ -135,7 +135,7 @@ def deadlock_report(spark: SparkSession, base: str, deadlock_no: int | None = No
     frames = E.deadlock_frames(E.latest_deadlock_reports(t.xe_events, n))
     report = E.deadlock_summary(frames, t.sql_texts, t.database_catalog, deadlock_no)
     if output:
-        report.write.mode("overwrite").parquet(output)
+        publish(report, output)
     return report
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetwatch.operators import activity as A
 from fleetwatch.operators import report as RP
 from fleetwatch.sources.schemas import SNAPSHOT_TABLES
-from fleetwatch.sources.tables import Tables, report_ddl, state_dir
+from fleetwatch.sources.tables import Tables, replace_date_partitions, report_ddl, state_dir
 
 
 def _report(t: Tables, options: RP.ReportOptions | None) -> DataFrame:
@@ -68,8 +68,8 @@ def activity_history_append(
         return report_ddl(report)
     run_id = uuid.uuid4().hex
     path = destination or state_dir(spark, "activity_history")
-    report.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(path)
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id)
+    report.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
+    return spark.read.parquet(f"{path}/run_id={run_id}").withColumn("run_id", F.lit(run_id))
 
 
 def currently_executing(spark: SparkSession, base: str, include_system: bool = False) -> DataFrame:
@@ -94,15 +94,13 @@ def snapshot_ingest(spark: SparkSession, base: str, output: str | None = None) -
     """Load the five snapshot tables with declared schemas and count rows read and kept.
 
     With ``output``, kept rows are written per table partitioned by snapshot
-    date; rerunning a date replaces that date's partitions.
+    date; rerunning a date replaces that date's partitions for readers
+    (:func:`fleetwatch.sources.tables.read_date_partitions`).
     """
     t = Tables(spark, base)
     frames = {name: getattr(t, name) for name in SNAPSHOT_TABLES}
     if output:
         for name, df in frames.items():
-            (
-                df.dropDuplicates().withColumn("snapshot_date", F.to_date("snapshot_ts"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_date").parquet(f"{output}/{name}")
-            )
+            kept = df.dropDuplicates().withColumn("snapshot_date", F.to_date("snapshot_ts"))
+            replace_date_partitions(kept, f"{output}/{name}", "snapshot_date")
     return reduce(DataFrame.unionByName, [snapshot_counts(n, df) for n, df in frames.items()])

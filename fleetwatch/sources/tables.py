@@ -129,12 +129,81 @@ def report_ddl(df: DataFrame) -> str:
     return df.schema.toDDL()
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str, date_col: str = "event_date") -> None:
-    """Write rows partitioned by the date of ``ts_col``; rerunning a date replaces it."""
-    (
-        df.withColumn(date_col, F.to_date(ts_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
+def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str, date_col: str = "event_date") -> str:
+    """Write rows partitioned by the date of ``ts_col``; rerunning a date replaces it on read."""
+    return replace_date_partitions(df.withColumn(date_col, F.to_date(ts_col)), path, date_col)
+
+
+def _new_version() -> str:
+    import time
+
+    return f"version={int(time.time() * 1000):016d}-{uuid.uuid4().hex[:8]}"
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _finished_versions(spark: SparkSession, folder: str) -> list[str]:
+    jvm, p, fs = _hadoop(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().toString() for s in fs.listStatus(p)
+        if s.isDirectory() and s.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> str:
+    """Write a report as a new version below ``path`` and return the version's folder.
+
+    Earlier versions stay untouched (nothing is overwritten or deleted);
+    :func:`read_published` reads the newest finished one.
+    """
+    target = f"{path.rstrip('/')}/{_new_version()}"
+    writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", str(header).lower())
+    writer.save(target)
+    return target
+
+
+def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest finished version written by :func:`publish`."""
+    versions = _finished_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"nothing published below {path}")
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(versions[-1])
+
+
+def replace_date_partitions(df: DataFrame, path: str, date_col: str) -> str:
+    """Write rows partitioned by date as a new version; on read, it replaces older versions of those dates.
+
+    Layout ``<path>/version=<v>/<date_col>=<d>/``. Rerunning a date adds a
+    newer version holding that date; nothing is deleted, so an interrupted
+    run leaves every earlier version readable.
+    """
+    target = f"{path.rstrip('/')}/{_new_version()}"
+    df.write.mode("errorifexists").partitionBy(date_col).parquet(target)
+    return target
+
+
+def read_date_partitions(spark: SparkSession, path: str, date_col: str) -> DataFrame:
+    """Every date from the newest finished version that holds it (see :func:`replace_date_partitions`)."""
+    newest: dict[str, str] = {}
+    for version in _finished_versions(spark, path):
+        jvm, p, fs = _hadoop(spark, version)
+        for d in fs.listStatus(p):
+            name = d.getPath().getName()
+            if d.isDirectory() and name.startswith(f"{date_col}="):
+                newest[name] = d.getPath().toString()
+    if not newest:
+        raise FileNotFoundError(f"no dated partitions below {path}")
+    rows = spark.read.option("basePath", path).parquet(*sorted(newest.values()))
+    return rows.drop("version")
