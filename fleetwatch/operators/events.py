@@ -34,13 +34,17 @@ def read_event_files(spark, path: str) -> DataFrame:
     )
 
 
-def shred_events(raw: DataFrame, names: tuple[str, ...] | None = None, keep_text: bool = False) -> DataFrame:
+def shred_events(
+    raw: DataFrame, names: tuple[str, ...] | None = None, keep_text: bool = False, schema: str = X.EVENT_SCHEMA
+) -> DataFrame:
     """Parse each event row once (U+0003 replaced first).
 
     Keeps the raw key columns, a digest of the raw document, the parsed
     struct ``ev`` and a flag ``parsed_ok`` (document parses, root ``event``).
     With ``names``, only rows of those event kinds are parsed; ``keep_text``
-    keeps the cleaned document as ``event_text``.
+    keeps the cleaned document as ``event_text``; ``schema`` may name fewer
+    fields when a job needs only the header (the whole document is still
+    checked for well-formedness).
     """
     if names is not None:
         raw = raw.filter(F.col("object_name").isin(*names))
@@ -51,7 +55,7 @@ def shred_events(raw: DataFrame, names: tuple[str, ...] | None = None, keep_text
         F.col("event_data").isNull().alias("_null_doc"),
         cleaned.alias("_clean"),
     )
-    out = X.parse_once(out, F.col("_clean"), X.EVENT_SCHEMA, X.XML_OPTIONS, "ev")
+    out = X.parse_once(out, F.col("_clean"), schema, X.XML_OPTIONS, "ev")
     out = out.withColumn("parsed_ok", ~F.col("_null_doc") & X.parse_ok(F.col("_clean"), F.col("ev")))
     if keep_text:
         out = out.withColumnRenamed("_clean", "event_text").drop("_null_doc")
@@ -269,7 +273,8 @@ def error_hosts_approx(errors: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def hourly_event_counts(raw: DataFrame) -> DataFrame:
     """Per server and hour: errors, completed statements and deadlocks captured."""
-    events = distinct_events(shred_events(raw), [_ev("_name").alias("event_name"), event_ts()])
+    header = "_name STRING, _timestamp STRING, _corrupt_record STRING"
+    events = distinct_events(shred_events(raw, schema=header), [_ev("_name").alias("event_name"), event_ts()])
     name = F.col("event_name")
     return (
         events.withColumn("hour_start", F.date_trunc("hour", "event_ts"))
