@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.common import K, distinct_requests, distinct_sessions, isolation_name, server_snapshots, with_settings
+from fleetwatch.operators.common import K, distinct_requests, isolation_name, server_snapshots, with_settings
 
 S = K + ["session_id"]
 
