@@ -164,6 +164,7 @@ class ReportOptions:
     block_leaders: bool = False
     tempdb: bool = True
     agent_jobs: bool = False
+    outer_command: bool = False
     formatted: bool = False
     columns: list[str] = field(default_factory=lambda: ["*"])
     sort: list[tuple[str, bool]] | str | None = None
@@ -228,10 +229,12 @@ def activity_report(
         rep = rep.withColumn("_lrid", F.coalesce("request_id", F.lit(0))).join(tree, S + ["_lrid"], "left").drop("_lrid")
     if o.agent_jobs:
         rep = rep.withColumn("job_id", T.agent_job_id(F.col("program_name"))).withColumn("job_step", T.agent_job_step(F.col("program_name")))
+    if o.outer_command:
+        rep = rep.withColumn("outer_command", T.export_safe(F.col("input_buffer")))
     if o.formatted:
         fmt = A.format_activity(rep).select(*R, "elapsed_text", "reads_text", "writes_text", "cpu_text")
         rep = rep.join(fmt, R, "left")
-    rep = rep.drop("is_user_process", "session_open_transaction_count", "statement_start_offset", "statement_end_offset")
+    rep = rep.drop("is_user_process", "session_open_transaction_count", "statement_start_offset", "statement_end_offset", "input_buffer")
     rep = sort_report(rep, o.sort)
     return select_columns(rep, o.columns + ["rank"])
 

@@ -23,7 +23,10 @@ def _report(t: Tables, options: RP.ReportOptions | None) -> DataFrame:
 
 def activity_report(spark: SparkSession, base: str, options: RP.ReportOptions | None = None) -> DataFrame:
     """The full activity report; by default with waits, text, temp space, transactions, locks and leaders."""
-    o = options or RP.ReportOptions(transactions=True, locks=True, block_leaders=True, average_time=True, agent_jobs=True, formatted=True, task_level=2)
+    o = options or RP.ReportOptions(
+        transactions=True, locks=True, block_leaders=True, average_time=True, agent_jobs=True,
+        outer_command=True, formatted=True, task_level=2,
+    )
     return _report(Tables(spark, base), o)
 
 

@@ -42,3 +42,15 @@ def test_activity_history_append_returns_this_run(spark, sf001):
     b = report.activity_history_append(spark, sf001, destination=dest)
     assert a.count() == b.count() > 0
     assert isinstance(report.activity_history_append(spark, sf001, definition_only=True), str)
+
+
+def test_activity_report_options(spark, sf001):
+    from fleetwatch.operators.report import ReportOptions
+
+    plain = report.activity_report(spark, sf001, ReportOptions())
+    assert "outer_command" not in plain.columns and "input_buffer" not in plain.columns
+    full = report.activity_report(spark, sf001, ReportOptions(outer_command=True, columns=["session_id", "outer_command"]))
+    assert full.columns == ["server_id", "snapshot_ts", "session_id", "outer_command", "rank"]
+    assert full.filter("outer_command rlike '[\\\\x01-\\\\x08]'").count() == 0
+    ranks = full.groupBy("server_id", "snapshot_ts").agg({"rank": "max", "*": "count"}).collect()
+    assert all(r["max(rank)"] == r["count(1)"] for r in ranks)
