@@ -88,6 +88,7 @@ def session_activity(sessions: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("r.percent_complete").alias("percent_complete"),
         F.col("r.granted_query_memory").alias("granted_query_memory"),
         F.col("s.memory_usage").alias("memory_usage"),
+        F.when(has_req, F.col("r.task_space")).otherwise(F.col("s.session_space")).alias("space"),
     )
 
 
@@ -184,7 +185,7 @@ def page_wait_resources(waits: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _space_pages(space: Column) -> tuple[Column, Column]:
+def space_pages(space: Column) -> tuple[Column, Column]:
     alloc = space["user_objects_alloc_page_count"] + space["internal_objects_alloc_page_count"]
     current = F.greatest(
         alloc - space["user_objects_dealloc_page_count"] - space["internal_objects_dealloc_page_count"], F.lit(0)
@@ -198,7 +199,7 @@ def tempdb_usage(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     r = distinct_requests(requests).select(*R, "task_space")
     j = s.join(r, S, "left")
     space = F.when(F.col("request_id").isNotNull(), F.col("task_space")).otherwise(F.col("session_space"))
-    alloc, current = _space_pages(space)
+    alloc, current = space_pages(space)
     return j.select(*R, alloc.alias("allocated_pages"), F.when(alloc.isNotNull(), current).alias("current_pages"))
 
 
@@ -293,7 +294,7 @@ _DELTA_COUNTERS = ["reads", "logical_reads", "writes", "cpu_time", "used_memory"
 
 def request_counters(requests: DataFrame) -> DataFrame:
     """Counters of each distinct request row used for deltas."""
-    alloc, _ = _space_pages(F.col("task_space"))
+    alloc, _ = space_pages(F.col("task_space"))
     ts = F.col("task_space")
     current = alloc - ts["user_objects_dealloc_page_count"] - ts["internal_objects_dealloc_page_count"]
     tasks = F.coalesce(F.col("tasks"), F.array())

@@ -211,11 +211,11 @@ def activity_report(
         "sql_text", T.running_statement(F.col("text"), F.col("statement_start_offset"), F.col("statement_end_offset"), o.full_text)
     ).drop("text")
     if o.tempdb:
-        tu = A.tempdb_usage(sessions, requests).select(
-            *S, F.coalesce("request_id", F.lit(-1)).alias("_rid"),
-            F.col("allocated_pages").alias("tempdb_allocated_pages"), F.col("current_pages").alias("tempdb_current_pages"),
+        # Temp space of the request (task space) or of the idle session (session space).
+        alloc, current = A.space_pages(F.col("space"))
+        rep = rep.withColumn("tempdb_allocated_pages", alloc).withColumn(
+            "tempdb_current_pages", F.when(alloc.isNotNull(), current)
         )
-        rep = rep.withColumn("_rid", F.coalesce("request_id", F.lit(-1))).join(tu, S + ["_rid"], "left").drop("_rid")
     if o.transactions:
         rep = rep.join(A.transaction_log_writes(sessions, catalog), S, "left")
     if o.average_time and cache_stats is not None:
@@ -234,7 +234,10 @@ def activity_report(
     if o.formatted:
         fmt = A.format_activity(rep).select(*R, "elapsed_text", "reads_text", "writes_text", "cpu_text")
         rep = rep.join(fmt, R, "left")
-    rep = rep.drop("is_user_process", "session_open_transaction_count", "statement_start_offset", "statement_end_offset", "input_buffer")
+    rep = rep.drop(
+        "is_user_process", "session_open_transaction_count", "statement_start_offset", "statement_end_offset",
+        "input_buffer", "space",
+    )
     rep = sort_report(rep, o.sort)
     return select_columns(rep, o.columns + ["rank"])
 
