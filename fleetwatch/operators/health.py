@@ -454,3 +454,33 @@ def memory_node_distribution(servers: DataFrame) -> DataFrame:
     per = c.groupBy(*K, F.col("c.memory_node_id").alias("memory_node_id")).agg(F.sum(kb).alias("_kb"))
     share = F.col("_kb") * 100.0 / F.sum("_kb").over(Window.partitionBy(*K))
     return per.select(*K, "memory_node_id", F.expr("_kb div 1024").alias("memory_mb"), F.round(share, 2).alias("share_pct"))
+
+
+def processor_affinity(servers: DataFrame, config: DataFrame) -> DataFrame:
+    """The CPU affinity in force as a bit string per NUMA node.
+
+    One character per CPU, highest CPU first; nodes are separated by '_',
+    highest node first. CPUs 0-31 read the 'affinity mask' setting and CPUs
+    32-63 the 'affinity64 mask' setting; when both are 0 (or unset) every CPU
+    is in use and shows '1'.
+    """
+    p = processor_counts(servers)
+    p = with_settings(p, config, {"affinity mask": "affinity_mask", "affinity64 mask": "affinity64_mask"})
+    sch = _cpu_schedulers(F.col("schedulers"))
+    low, high = F.coalesce(F.col("affinity_mask"), F.lit(0)), F.coalesce(F.col("affinity64_mask"), F.lit(0))
+    every = (low == 0) & (high == 0)
+
+    def bit(cpu: Column) -> Column:
+        mask = F.when(cpu < 32, low).otherwise(high)
+        shift = F.when(cpu < 32, cpu).otherwise(cpu - 32)
+        chosen = F.floor(mask / F.pow(F.lit(2), shift)).cast("bigint").bitwiseAND(1)
+        return F.when(every, F.lit("1")).otherwise(chosen.cast("string"))
+
+    nodes = F.array_sort(F.array_distinct(F.transform(sch, lambda x: x["parent_node_id"])), lambda a, b: F.when(a > b, -1).when(a < b, 1).otherwise(0))
+
+    def node_bits(node: Column) -> Column:
+        cpus = F.transform(F.filter(sch, lambda x: x["parent_node_id"] == node), lambda x: x["cpu_id"])
+        ordered = F.array_sort(cpus, lambda a, b: F.when(a > b, -1).when(a < b, 1).otherwise(0))
+        return F.array_join(F.transform(ordered, bit), "")
+
+    return p.select(*K, "affinity_mask", "affinity64_mask", F.array_join(F.transform(nodes, node_bits), "_").alias("affinity_bits"))

@@ -191,3 +191,8 @@ def invoice_line_profit(spark: SparkSession, base: str) -> DataFrame:
 
 def memory_node_distribution(spark: SparkSession, base: str) -> DataFrame:
     return H.memory_node_distribution(Tables(spark, base).server_samples)
+
+
+def processor_affinity(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return H.processor_affinity(t.server_samples, t.config_samples)

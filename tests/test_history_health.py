@@ -87,3 +87,19 @@ def test_numa_affinity(spark):
     ])
     got = {r.snapshot_ts.hour: r.verdict for r in H.check_numa_affinity(servers).collect()}
     assert got == {1: "WARNING_ONE_CPU", 3: "WARNING_NO_CPU"}
+
+
+def test_processor_affinity_bits(spark):
+    scheds = [sched(0, sid=0), sched(0, sid=1), sched(1, sid=2), sched(1, sid=3)]
+    for s in scheds:
+        s["cpu_id"] = s["scheduler_id"]
+    servers = frame(spark, "server_samples", [
+        sample(schedulers=scheds),
+        sample(snapshot_ts=dt.datetime(2026, 12, 7, 3), schedulers=scheds),
+    ])
+    cfg = frame(spark, "config_samples", [
+        config("affinity mask", 0), config("affinity64 mask", 0),
+        config("affinity mask", 0b0110, dt.datetime(2026, 12, 7, 2)), config("affinity64 mask", 0, dt.datetime(2026, 12, 7, 2)),
+    ])
+    got = {r.snapshot_ts.hour: r.affinity_bits for r in H.processor_affinity(servers, cfg).collect()}
+    assert got == {1: "11_11", 3: "01_10"}
