@@ -13,7 +13,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """A folder of tables below TEST_DATA_DIR; tests on a folder that is absent are skipped."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables below TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
