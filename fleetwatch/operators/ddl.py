@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from fleetwatch.functions import xml as X
 from fleetwatch.functions.asof import asof_lookup
 
-# The audited event kinds: create, alter and drop of six object types.
-AUDITED_KINDS = tuple(
-    f"{verb}_{obj}"
-    for verb in ("CREATE", "ALTER", "DROP")
-    for obj in ("FUNCTION", "INDEX", "PROCEDURE", "TABLE", "TRIGGER", "VIEW")
+# The audited DDL event kinds: create, alter and drop of functions, indexes,
+# procedures, tables, triggers and views.
+AUDITED_KINDS = (
+    "CREATE_FUNCTION", "ALTER_FUNCTION", "DROP_FUNCTION",
+    "CREATE_INDEX", "ALTER_INDEX", "DROP_INDEX",
+    "CREATE_PROCEDURE", "ALTER_PROCEDURE", "DROP_PROCEDURE",
+    "CREATE_TABLE", "ALTER_TABLE", "DROP_TABLE",
+    "CREATE_TRIGGER", "ALTER_TRIGGER", "DROP_TRIGGER",
+    "CREATE_VIEW", "ALTER_VIEW", "DROP_VIEW",
 )
 
 _BODY_SCHEMA = (
