@@ -48,7 +48,6 @@ def rows_of_spark(df) -> Counter:
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> Counter:
-    rel = con.sql(sql)
     cols = ", ".join(f'"{c}"' for c in columns)
     return Counter(tuple(norm(v) for v in r) for r in con.sql(f"SELECT {cols} FROM ({sql})").fetchall())
 
