@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwatch.operators import activity as A
 from fleetwatch.operators import blocking as B
 from fleetwatch.operators import locks as L
-from fleetwatch.sources.tables import Tables, publish
+from fleetwatch.sources.tables import Tables, output_path, publish
 
 
 def _activity(t: Tables) -> DataFrame:
@@ -93,11 +93,16 @@ def filter_contains(spark: SparkSession, base: str, field: str = "program", valu
     return kept.select("server_id", "snapshot_ts", "pos", "session_id", "request_id", "start_time")
 
 
-def export_report(spark: SparkSession, base: str, spreadsheet: bool = False, output: str | None = None) -> DataFrame:
-    """Cleaned batch text per session; written as CSV with a header when ``output`` is given."""
+def export_report(spark: SparkSession, base: str, spreadsheet: bool = False, output: str | bool | None = None) -> DataFrame:
+    """Cleaned batch text per session, written as CSV with a header.
+
+    The CSV goes to ``output`` (default: next to the checkpoint folder;
+    ``False`` skips writing); the typed rows are returned.
+    """
     report = A.export_report(Tables(spark, base).session_samples, spreadsheet)
-    if output:
-        publish(report, output, fmt="csv")
+    path = output_path(spark, "export_report", output)
+    if path is not None:
+        publish(report, path, fmt="csv")
     return report
 
 

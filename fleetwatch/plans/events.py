@@ -7,26 +7,34 @@ argument also write their result there.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import events as E
-from fleetwatch.sources.tables import Tables, publish, state_dir, write_partitioned_by_date
+from fleetwatch.sources.tables import Tables, output_path, publish, state_dir, write_partitioned_by_date
 
 
-def event_file_ingest(spark: SparkSession, base: str, output: str | None = None, quarantine_output: str | None = None) -> DataFrame:
+def event_file_ingest(spark: SparkSession, base: str, output: str | bool | None = None, quarantine_output: str | None = None) -> DataFrame:
     """Shred every captured event into header fields and name-value maps.
 
-    Rows that do not parse are kept apart (``quarantine_output``); the shredded
-    events are written partitioned by event date when ``output`` is given.
+    The shredded events are written partitioned by event date (to ``output``,
+    by default a folder next to the checkpoint folder; ``False`` skips it) and
+    read back from there; rows that do not parse are published apart
+    (``quarantine_output``, by default beside the events).
     """
     shredded = E.shred_events(Tables(spark, base).xe_events)
     rows = E.shredded_event_rows(shredded)
-    if quarantine_output:
-        publish(E.quarantine(shredded), quarantine_output)
-    if output:
-        write_partitioned_by_date(rows, output, "event_ts")
-    return rows
+    path = output_path(spark, "event_file_ingest", output)
+    if path is None:
+        return rows
+    publish(E.quarantine(shredded), quarantine_output or f"{path}_quarantine")
+    written = write_partitioned_by_date(rows, path, "event_ts")
+    try:
+        return spark.read.parquet(written).select(*rows.columns)
+    except AnalysisException:
+        # No event parsed: the version holds no data file to read back.
+        return rows
 
 
 def error_events(spark: SparkSession, base: str) -> DataFrame:
@@ -42,14 +50,19 @@ def error_enrichment(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def error_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Which errors happen most, where and since when (optionally written as a table)."""
+def error_report(spark: SparkSession, base: str, output: str | bool | None = None) -> DataFrame:
+    """Which errors happen most, where and since when, written as a table.
+
+    The summary is published to ``output`` (by default a folder next to the
+    checkpoint folder; ``False`` skips writing) and read back from there.
+    """
     t = Tables(spark, base)
     enriched = E.enrich_errors(E.error_events(t.xe_events), t.sql_texts, t.database_catalog)
     report = E.error_summary(enriched)
-    if output:
-        publish(report, output)
-    return report
+    path = output_path(spark, "error_report", output)
+    if path is None:
+        return report
+    return spark.read.parquet(publish(report, path))
 
 
 def error_noise_filter(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +104,7 @@ def error_history_retention(
     from fleetwatch.operators.history import replace_and_expire, read_history
 
     path = history or state_dir(spark, "error_history")
-    summary = error_report(spark, base).withColumn("log_date", F.to_date(F.lit(log_date)))
+    summary = error_report(spark, base, output=False).withColumn("log_date", F.to_date(F.lit(log_date)))
     replace_and_expire(spark, summary, path, "log_date", log_date, keep_days)
     out = read_history(spark, path, "log_date", from_date or log_date)
     return out.select(
@@ -108,13 +121,18 @@ def statement_events(spark: SparkSession, base: str) -> DataFrame:
     return E.statement_events(Tables(spark, base).xe_events).select(*E.STATEMENT_EVENT_COLUMNS)
 
 
-def statement_duration_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Per server and object: duration statistics of statements passing the capture filter."""
+def statement_duration_report(spark: SparkSession, base: str, output: str | bool | None = None) -> DataFrame:
+    """Per server and object: duration statistics of statements passing the capture filter.
+
+    Written as a table to ``output`` (default: next to the checkpoint folder;
+    ``False`` skips writing) and read back from there.
+    """
     statements = E.filter_statement_events(E.statement_events(Tables(spark, base).xe_events))
     report = E.duration_by_object(statements)
-    if output:
-        publish(report, output)
-    return report
+    path = output_path(spark, "statement_duration_report", output)
+    if path is None:
+        return report
+    return spark.read.parquet(publish(report, path))
 
 
 def statement_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -129,15 +147,22 @@ def deadlock_frames(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
     return E.deadlock_frames(E.latest_deadlock_reports(Tables(spark, base).xe_events, n))
 
 
-def deadlock_report(spark: SparkSession, base: str, deadlock_no: int | None = None, n: int = 50, output: str | None = None) -> DataFrame:
-    """Deadlock frames with statement, database, object, job and victim flag."""
+def deadlock_report(
+    spark: SparkSession, base: str, deadlock_no: int | None = None, n: int = 50, output: str | bool | None = None
+) -> DataFrame:
+    """Deadlock frames with statement, database, object, job and victim flag, written as a table.
+
+    Published to ``output`` (default: next to the checkpoint folder; ``False``
+    skips writing) and read back from there.
+    """
     t = Tables(spark, base)
     frames = E.deadlock_frames(E.latest_deadlock_reports(t.xe_events, n))
     report = E.deadlock_summary(frames, t.sql_texts, t.database_catalog, deadlock_no)
-    if output:
-        publish(report, output)
-    return report
+    path = output_path(spark, "deadlock_report", output)
+    if path is None:
+        return report
+    return spark.read.parquet(publish(report, path))
 
 
 def deadlock_counts(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
-    return E.deadlock_counts(deadlock_report(spark, base, None, n))
+    return E.deadlock_counts(deadlock_report(spark, base, None, n, output=False))

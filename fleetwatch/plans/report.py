@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetwatch.operators import activity as A
 from fleetwatch.operators import report as RP
 from fleetwatch.sources.schemas import SNAPSHOT_TABLES
-from fleetwatch.sources.tables import Tables, replace_date_partitions, report_ddl, state_dir
+from fleetwatch.sources.tables import Tables, output_path, replace_date_partitions, report_ddl, state_dir
 
 
 def _report(t: Tables, options: RP.ReportOptions | None) -> DataFrame:
@@ -93,15 +93,17 @@ def snapshot_counts(name: str, df: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "server_id", "snapshot_ts", "rows_read", "rows_kept")
 
 
-def snapshot_ingest(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def snapshot_ingest(spark: SparkSession, base: str, output: str | bool | None = None) -> DataFrame:
     """Load the five snapshot tables with declared schemas and count rows read and kept.
 
-    With ``output``, kept rows are written per table partitioned by snapshot
-    date; rerunning a date replaces that date's partitions for readers
+    Kept rows are written per table partitioned by snapshot date (to
+    ``output``, by default next to the checkpoint folder; ``False`` skips
+    writing); rerunning a date replaces that date's partitions for readers
     (:func:`fleetwatch.sources.tables.read_date_partitions`).
     """
     t = Tables(spark, base)
     frames = {name: getattr(t, name) for name in SNAPSHOT_TABLES}
+    output = output_path(spark, "snapshot_ingest", output)
     if output:
         for name, df in frames.items():
             kept = df.dropDuplicates().withColumn("snapshot_date", F.to_date("snapshot_ts"))

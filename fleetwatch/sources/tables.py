@@ -207,3 +207,13 @@ def read_date_partitions(spark: SparkSession, path: str, date_col: str) -> DataF
         raise FileNotFoundError(f"no dated partitions below {path}")
     rows = spark.read.option("basePath", path).parquet(*sorted(newest.values()))
     return rows.drop("version")
+
+
+def output_path(spark: SparkSession, job: str, output: str | bool | None) -> str | None:
+    """Where a job writes its result: ``output`` when given, a folder next to the
+    checkpoint folder when None, nowhere when False."""
+    if output is False:
+        return None
+    if output is None or output is True:
+        return state_dir(spark, f"reports/{job}")
+    return output
