@@ -661,3 +661,16 @@ FROM n
 """
 
 ORACLE_SQL["memory_node_distribution"] = MEMORY_NODE_DISTRIBUTION_SQL
+
+FILTER_CONTAINS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM session_samples), r AS (SELECT DISTINCT * FROM request_samples),
+a AS (SELECT s.server_id, s.snapshot_ts, s.session_id, r.request_id, s.program_name,
+             coalesce(r.start_time, CASE WHEN CAST(s.last_request_end_time AS DATE) <> DATE '1900-01-01' THEN s.last_request_end_time END, s.login_time) AS start_time
+      FROM s LEFT JOIN r ON r.server_id = s.server_id AND r.snapshot_ts = s.snapshot_ts AND r.session_id = s.session_id AND r.start_time >= s.login_time)
+SELECT server_id, snapshot_ts,
+       row_number() OVER (PARTITION BY server_id, snapshot_ts ORDER BY start_time NULLS FIRST, session_id, request_id NULLS FIRST) AS pos,
+       session_id, request_id, start_time
+FROM a WHERE contains(lower(program_name), 'api')
+"""
+
+ORACLE_SQL["filter_contains"] = FILTER_CONTAINS_SQL

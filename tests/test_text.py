@@ -55,3 +55,11 @@ def test_agent_job_from_program_name(spark):
     got = [tuple(r) for r in df.collect()]
     guid = "04030201-0605-0807-090a-0b0c0d0e0f10"
     assert got == [(guid, 3), (guid, 12), (None, 3), (None, None), (None, None)]
+
+
+def test_page_type_boundaries(spark):
+    from fleetwatch.operators.common import page_type
+
+    pages = [None, 0, 1, 2, 3, 4, 6, 7, 8088, 16176, 511232, 511233, 511238, 511239, 511240, 1022465]
+    got = one(spark, page_type(F.col("p")), [(p,) for p in pages], "p long")
+    assert got == [None, "PFS", "PFS", "GAM", "SGAM", "*", "DCM", "BCM", "PFS", "PFS", "GAM", "SGAM", "DCM", "BCM", "*", "SGAM"]
