@@ -674,3 +674,25 @@ FROM a WHERE contains(lower(program_name), 'api')
 """
 
 ORACLE_SQL["filter_contains"] = FILTER_CONTAINS_SQL
+
+HEAD_BLOCKERS_SQL = """
+WITH RECURSIVE nxt AS (
+    SELECT server_id, snapshot_ts, session_id, min(blocking_session_id) AS target FROM request_samples
+    WHERE blocking_session_id > 0 AND blocking_session_id <> session_id GROUP BY ALL),
+walk(server_id, snapshot_ts, start_id, cur, depth, seen, looped) AS (
+    SELECT server_id, snapshot_ts, session_id, target, 1, [session_id], target = session_id FROM nxt
+    UNION ALL
+    SELECT w.server_id, w.snapshot_ts, w.start_id, n.target, w.depth + 1, list_append(w.seen, w.cur), list_contains(list_append(w.seen, w.cur), n.target)
+    FROM walk w JOIN nxt n ON n.server_id = w.server_id AND n.snapshot_ts = w.snapshot_ts AND n.session_id = w.cur
+    WHERE NOT w.looped),
+ends AS (
+    SELECT w.*, NOT EXISTS (SELECT 1 FROM nxt n WHERE n.server_id = w.server_id AND n.snapshot_ts = w.snapshot_ts AND n.session_id = w.cur) AS at_head
+    FROM walk w)
+SELECT server_id, snapshot_ts, start_id AS session_id,
+       max(CASE WHEN at_head AND NOT looped THEN cur END) AS head_session_id,
+       max(CASE WHEN at_head AND NOT looped THEN depth END) AS depth,
+       NOT bool_or(at_head AND NOT looped) AS in_cycle
+FROM ends GROUP BY ALL
+"""
+
+ORACLE_SQL["head_blockers"] = HEAD_BLOCKERS_SQL
