@@ -96,3 +96,20 @@ def test_error_enrichment_statement(spark, base):
         want[(e.server_id, e.file_name, e.file_offset)] = stmt
     got = {(x.server_id, x.file_name, x.file_offset): x.statement for x in events.error_enrichment(spark, base).collect()}
     assert got == want
+
+
+def test_export_spreadsheet_mode(spark, base):
+    from fleetwatch.operators.activity import export_report
+    from fleetwatch.sources.tables import Tables
+
+    def clean(text):
+        if text is None:
+            return None
+        out = "".join("?" if (1 <= ord(c) <= 31 and c not in "\t\n\r") else c for c in text).replace("\x00", "")
+        out = out.replace("\r", " ").replace("\n", " ")
+        return out.replace("&lt;", "<").replace("&gt;", ">").replace("&quot;", '"')
+
+    want = {(r["server_id"], r["snapshot_ts"], r["session_id"]): clean(r["input_buffer"]) for r in table(base, "session_samples")}
+    got = {(r.server_id, r.snapshot_ts, r.session_id): r.input_buffer_clean
+           for r in export_report(Tables(spark, base).session_samples, spreadsheet=True).collect()}
+    assert got == want
