@@ -103,3 +103,22 @@ def test_processor_affinity_bits(spark):
     ])
     got = {r.snapshot_ts.hour: r.affinity_bits for r in H.processor_affinity(servers, cfg).collect()}
     assert got == {1: "11_11", 3: "01_10"}
+
+
+def test_memory_setting_verdicts(spark):
+    gb = 1024 * 1024
+    two_nodes = [sched(0, sid=0), sched(1, sid=1)]
+    servers = frame(spark, "server_samples", [
+        sample(total_physical_kb=16 * gb, available_physical_kb=8 * gb, committed_kb=100, committed_target_kb=200, schedulers=[sched(0)]),
+        sample(snapshot_ts=dt.datetime(2026, 12, 7, 3), total_physical_kb=16 * gb, available_physical_kb=100 * 1024,
+               virtual_machine_type=1, committed_kb=200, committed_target_kb=100, schedulers=two_nodes),
+    ])
+    cfg = frame(spark, "config_samples", [
+        config("max server memory (MB)", 2147483647), config("min server memory (MB)", 0),
+        config("max server memory (MB)", 12000, dt.datetime(2026, 12, 7, 2)), config("min server memory (MB)", 0, dt.datetime(2026, 12, 7, 2)),
+    ])
+    got = {r.snapshot_ts.hour: (r.max_memory_verdict, r.min_memory_verdict, r.free_memory_verdict, r.committed_memory_verdict)
+           for r in H.check_memory_settings(servers, cfg).collect()}
+    assert got[1] == ("WARNING_DEFAULT", "OK", "OK", "GROWING")
+    # 12000 MB is above one node's 8192 MB; minimum 0 on a virtual machine; 100 MB free; target below committed.
+    assert got[3] == ("WARNING_ABOVE_NODE", "WARNING_ZERO_ON_VM", "WARNING_LOW_FREE", "SHRINKING")
