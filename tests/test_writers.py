@@ -54,3 +54,20 @@ def test_activity_report_options(spark, sf001):
     assert full.filter("outer_command rlike '[\\\\x01-\\\\x08]'").count() == 0
     ranks = full.groupBy("server_id", "snapshot_ts").agg({"rank": "max", "*": "count"}).collect()
     assert all(r["max(rank)"] == r["count(1)"] for r in ranks)
+
+
+def test_read_snapshots_unions_host_versions(spark):
+    import datetime as dt
+
+    from fleetwatch.sources.tables import read_snapshots
+
+    old = tempfile.mkdtemp(prefix="old-host-") + "/w"
+    new = tempfile.mkdtemp(prefix="new-host-") + "/w"
+    ts = dt.datetime(2026, 12, 7, 1)
+    # An older host exports fewer columns than a newer one.
+    spark.createDataFrame([(1, ts, "0x1", 5)], "server_id long, snapshot_ts timestamp, waiting_task_address string, wait_duration_ms long").write.parquet(old)
+    spark.createDataFrame([(2, ts, "0x2", 7, "LCK_M_S")], "server_id long, snapshot_ts timestamp, waiting_task_address string, wait_duration_ms long, wait_type string").write.parquet(new)
+    df = read_snapshots(spark, "waiting_samples", [old, new])
+    got = {(r.server_id, r.wait_duration_ms, r.wait_type, r.session_id) for r in df.collect()}
+    assert got == {(1, 5, None, None), (2, 7, "LCK_M_S", None)}
+    assert "blocking_session_id" in df.columns
