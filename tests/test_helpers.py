@@ -40,3 +40,13 @@ def test_numbered_equals_row_number(spark):
     got = {r.i: r.seq for r in numbered(df, ["s"], order, time_bucket(F.col("t"))).collect()}
     want = {r.i: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("s").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from fleetwatch.functions.xml import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide).rdd.getNumPartitions() == cores * 2
