@@ -377,8 +377,8 @@ def _thousands(col: Column, width: int = 19) -> Column:
     return F.when(col.isNull(), F.lit(None).cast("string")).when(F.length(text) >= width, text).otherwise(F.lpad(text, width, " "))
 
 
-def format_activity(activity: DataFrame) -> DataFrame:
-    """Display forms: elapsed time as dd hh:mm:ss.mss, counters with separators."""
+def display_columns() -> dict[str, Column]:
+    """Display forms by column name: elapsed time as dd hh:mm:ss.mss, counters with separators."""
     ms = F.col("elapsed_ms")
     days = F.expr("elapsed_ms div 86400000")
     width = F.greatest(F.max(F.length(days.cast("string"))).over(Window.partitionBy(*K)), F.lit(2))
@@ -388,14 +388,18 @@ def format_activity(activity: DataFrame) -> DataFrame:
         F.expr("(elapsed_ms div 1000) % 60"), ms % 1000,
     )
     elapsed = F.concat(F.lpad(days.cast("string"), width, "0"), F.lit(" "), clock)
-    return activity.select(
-        *R,
-        F.when(ms.isNotNull(), elapsed).alias("elapsed_text"),
-        _thousands(F.col("reads")).alias("reads_text"),
-        _thousands(F.col("writes")).alias("writes_text"),
-        _thousands(F.col("cpu_time")).alias("cpu_text"),
-        F.col("request_id").cast("string").alias("request_id_text"),
-    )
+    return {
+        "elapsed_text": F.when(ms.isNotNull(), elapsed),
+        "reads_text": _thousands(F.col("reads")),
+        "writes_text": _thousands(F.col("writes")),
+        "cpu_text": _thousands(F.col("cpu_time")),
+    }
+
+
+def format_activity(activity: DataFrame) -> DataFrame:
+    """Each row's key and its display forms."""
+    shown = [column.alias(name) for name, column in display_columns().items()]
+    return activity.select(*R, *shown, F.col("request_id").cast("string").alias("request_id_text"))
 
 
 FILTER_FIELDS = {"program": "program_name", "database": "database_id", "login": "login_name", "host": "host_name"}
@@ -409,7 +413,8 @@ def _filter_match(kind: str, value) -> Column | None:
     if value is None or value == "":
         return None
     field = F.col(FILTER_FIELDS[kind]).cast("string")
-    return F.coalesce(field.ilike(str(value)), F.lit(False))
+    pattern = str(value).replace("\\", "\\\\")  # a backslash, as in DOMAIN\\user, stands for itself
+    return F.coalesce(field.ilike(pattern), F.lit(False))
 
 
 def filter_sessions(

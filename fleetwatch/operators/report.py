@@ -60,6 +60,8 @@ def collapse_processes(requests: DataFrame, sessions: DataFrame, waits: DataFram
 def attach_plans(requests: DataFrame, cache_stats: DataFrame, mode: int = 1) -> DataFrame:
     """Each request's plan: the live one, else the cached plan of its statement (mode 1) or batch (mode 2).
 
+    Of several cached plans the one executed last counts.
+
     The cached row is the latest statistics sample not after the request's
     snapshot. ``plan_source`` says which plan was found.
     """
@@ -76,7 +78,9 @@ def attach_plans(requests: DataFrame, cache_stats: DataFrame, mode: int = 1) ->
         stats = stats.filter(F.col("kind") == "statement")
     else:
         keys = ["server_id", "sql_handle"]
-    stats = stats.dropDuplicates(keys + ["stats_ts"])
+    found = ["cached_plan_handle", "cached_time", "last_plan_execution"]
+    latest = F.max_by(F.struct(*found), F.struct("last_plan_execution", "cached_time", "cached_plan_handle"))
+    stats = stats.groupBy(*keys, "stats_ts").agg(latest.alias("plan")).select(*keys, "stats_ts", "plan.*")
     j = asof_lookup(r, stats, keys, "snapshot_ts", "stats_ts", ["cached_plan_handle", "cached_time", "last_plan_execution"])
     live = F.col("plan_handle").isNotNull()
     return j.select(
@@ -91,8 +95,8 @@ def attach_plans(requests: DataFrame, cache_stats: DataFrame, mode: int = 1) ->
 SORTABLE = [
     "session_id", "request_id", "start_time", "elapsed_ms", "login_time", "status", "login_name", "host_name",
     "program_name", "database_id", "cpu_time", "reads", "logical_reads", "writes", "wait_type", "wait_duration_ms",
-    "blocking_session_id", "blocked_count", "tempdb_allocated_pages", "tempdb_current_pages", "used_memory",
-    "open_transaction_count", "percent_complete", "tasks", "context_switches", "physical_io", "tran_start_time",
+    "blocking_session_id", "blocked_count", "tempdb_allocated_pages", "tempdb_current_pages", "memory_usage",
+    "open_transaction_count", "percent_complete", "task_count", "context_switches", "pending_io", "tran_start_time",
     "command", "sql_text", "avg_elapsed_ms", "job_id",
 ]
 SORT_PRESETS = {
@@ -121,7 +125,9 @@ def sort_report(report: DataFrame, keys: list[tuple[str, bool]] | str | None = N
     for col, asc in keys or [("start_time", True)]:
         if col not in SORTABLE:
             raise ValueError(f"column cannot be sorted on: {col}")
-        if col in seen or col not in report.columns:
+        if col not in report.columns:
+            raise ValueError(f"the report has no column {col}")
+        if col in seen:
             continue
         seen.add(col)
         order.append(F.col(col).asc_nulls_last() if asc else F.col(col).desc_nulls_last())
@@ -232,12 +238,11 @@ def activity_report(
     if o.outer_command:
         rep = rep.withColumn("outer_command", T.export_safe(F.col("input_buffer")))
     if o.formatted:
-        fmt = A.format_activity(rep).select(*R, "elapsed_text", "reads_text", "writes_text", "cpu_text")
-        rep = rep.join(fmt, R, "left")
+        rep = rep.withColumns(A.display_columns())
     rep = rep.drop(
-        "is_user_process", "session_open_transaction_count", "statement_start_offset", "statement_end_offset",
+        "is_user_process", "statement_start_offset", "statement_end_offset",
         "input_buffer", "space",
-    )
+    ).withColumnRenamed("session_open_transaction_count", "open_transaction_count")
     rep = sort_report(rep, o.sort)
     return select_columns(rep, o.columns + ["rank"])
 
