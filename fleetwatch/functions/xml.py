@@ -54,21 +54,6 @@ def parse_once(df: DataFrame, text: Column, schema: str, options: dict, alias: s
     return df.select("*", F.explode(F.array(F.from_xml(text, schema, options))).alias(alias))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores when it has fewer splits than cores.
-
-    Parsing is CPU-bound; a table stored as a few large files would otherwise
-    parse on a few cores. Inputs with enough splits (every large table) are
-    left as they are, so no extra shuffle happens at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_ok(raw_text: Column, parsed: Column) -> Column:
     """True when the text parsed and its root element is ``event``."""
     return (

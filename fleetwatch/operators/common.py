@@ -78,11 +78,11 @@ def page_type(page: Column) -> Column:
 def setting_wide(config: DataFrame, names: dict[str, str]) -> DataFrame:
     """Settings ``name -> column`` as one row per server and config snapshot.
 
-    Uses ``value_in_use``; the pivot has an explicit value list, so Spark
-    does not scan for the distinct names first.
+    Uses ``value_in_use``. A snapshot that lacks a setting has NULL for it,
+    also when it lacks them all. The pivot has an explicit value list, so
+    Spark does not scan for the distinct names first.
     """
-    wanted = config.filter(F.col("name").isin(*names)).dropDuplicates(["server_id", "snapshot_ts", "name"])
-    wide = wanted.groupBy("server_id", "snapshot_ts").pivot("name", list(names)).agg(F.first("value_in_use"))
+    wide = config.groupBy("server_id", "snapshot_ts").pivot("name", list(names)).agg(F.first("value_in_use"))
     return wide.select("server_id", F.col("snapshot_ts").alias("config_ts"), *[F.col(f"`{n}`").alias(c) for n, c in names.items()])
 
 

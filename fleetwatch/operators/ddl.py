@@ -38,7 +38,7 @@ def parse_ddl_messages(messages: DataFrame) -> DataFrame:
     ``EVENT_INSTANCE`` are skipped. Missing elements are NULL.
     """
     m = messages.filter(F.col("message_body").isNotNull())
-    m = X.parse_once(X.spread(m), F.col("message_body"), _BODY_SCHEMA, _OPTS, "b")
+    m = X.parse_once(m, F.col("message_body"), _BODY_SCHEMA, _OPTS, "b")
     ok = F.col("b").isNotNull() & F.col("b._corrupt_record").isNull() & F.col("message_body").rlike(r"^\s*(<\?xml[^>]*\?>\s*)?<EVENT_INSTANCE[\s>]")
     m = m.filter(ok & F.col("b.EventType").isin(*AUDITED_KINDS))
     return m.select(

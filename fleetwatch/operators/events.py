@@ -49,7 +49,7 @@ def shred_events(
     if names is not None:
         raw = raw.filter(F.col("object_name").isin(*names))
     cleaned = X.clean_event_text(F.col("event_data"))
-    out = X.spread(raw).select(
+    out = raw.select(
         "server_id", "object_name", "file_name", "file_offset", "timestamp_utc",
         F.md5(F.coalesce(F.col("event_data"), F.lit(""))).alias("event_digest"),
         F.col("event_data").isNull().alias("_null_doc"),

@@ -125,10 +125,11 @@ def lock_tree(locks: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("lock_count").alias("lock_count"),
         F.array_sort(F.collect_list(F.struct("resource_type", "request_mode", "request_status", "lock_count"))).alias("locks"),
     )
-    objs = obj_modes.groupBy(*_LOCK_KEY, "database_id", "database_name").agg(
+    objs = obj_modes.groupBy(*_LOCK_KEY, "database_id", F.col("database_name").alias("_name")).agg(
         F.array_sort(F.collect_list(F.struct("object_id", "hobt_id", "lock_count", "locks"))).alias("objects")
     )
-    dbs = db_locks.join(objs, _LOCK_KEY + ["database_id", "database_name"], "full_outer")
+    # by id alone: the name is NULL for a database that the catalog lacks
+    dbs = db_locks.join(objs, [*_LOCK_KEY, "database_id"], "full_outer").withColumn("database_name", F.coalesce("database_name", "_name"))
     tree = dbs.groupBy(*_LOCK_KEY).agg(
         F.array_sort(F.collect_list(F.struct(
             "database_id", "database_name",

@@ -37,7 +37,7 @@ _OOM_SCHEMA = (
 
 def _parsed(ring: DataFrame, kind: str, schema: str) -> DataFrame:
     r = ring.filter(F.col("ring_buffer_type") == kind)
-    r = X.parse_once(X.spread(r), F.col("record"), schema, _OPTS, "x")
+    r = X.parse_once(r, F.col("record"), schema, _OPTS, "x")
     ok = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull() & F.col("record").rlike(r"^\s*<Record[\s>]")
     return r.filter(ok)
 

@@ -89,14 +89,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, used for lineage cuts and job state.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when neither the setting nor a checkpoint folder exists (a local
-    session, as in tests) is a fresh local folder taken.
+    Only a local session may do without: it gets a fresh local folder. On a
+    cluster, whose machines share no such folder, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf and not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(conf or tempfile.mkdtemp(prefix="fleetwatch-checkpoint-"))
     return sc.getCheckpointDir()
 

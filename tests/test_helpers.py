@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import random
 
@@ -42,11 +44,20 @@ def test_numbered_equals_row_number(spark):
     assert got == want
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    from fleetwatch.functions.xml import spread
+def test_event_parsing_keeps_the_partitioning_of_its_input(spark, sf0001):
+    from fleetwatch.operators.events import shred_events
+    from fleetwatch.sources.tables import Tables
+
+    plan = shred_events(Tables(spark, sf0001).xe_events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from fleetwatch.sources.tables import checkpoint_root
 
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
