@@ -117,7 +117,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     Candidates of a sketch first meet one of their number, chosen at random.
     That is repeated while it joins groups and too many pairs are left between
     groups; then all pairs left are compared. A group of many copies so costs
-    about its size, and no link between groups is lost.
+    about its size, and no link between candidates of different groups is lost.
     """
     docs = documents.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     docs = docs.withColumn("same", F.unhex(F.sha2("text", 256)))
