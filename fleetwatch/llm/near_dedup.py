@@ -25,6 +25,10 @@ from fleetwatch.llm.storage import stored
 SHINGLE = 5
 #: Sketches of ``TAKEN`` shingles each; texts of up to ``SHORT`` shingles also get ``SINGLE`` sketches of one shingle.
 SKETCHES, TAKEN, SINGLE, SHORT = 40, 6, 12, 16
+#: Bits of a text's parity sketch: each says whether an odd number of its shingles fall on it.
+PARITY_BITS = 1024
+#: Comparing two parity sketches costs about this much less than shuffling one row.
+CHEAP_PAIRS = 64
 _ODD = np.random.default_rng(61).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -58,6 +62,19 @@ def sketches(shingles: np.ndarray) -> list[int]:
     return [x - (1 << 64) if x >> 63 else x for x in out]
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a text; two texts differ in at least as many shingles as their sketches in bits."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(x: str, y: str, least: float) -> str:
+    """SQL condition that holds for every similar pair of rows with ``parity`` and ``shingles``: too many differences exclude it."""
+    differ = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(PARITY_BITS // 64))
+    most = f"{1 - least}D * ({x}.shingles + {y}.shingles) + 1e-6D"
+    return f"{1 + least}D * abs({x}.shingles - {y}.shingles) <= {most} and {1 + least}D * ({differ}) <= {most}"
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shared shingles in common order over all shingles of both, aligning positions within the widest useful band."""
     both, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -86,8 +103,13 @@ def _shingles(texts: pa.Array) -> list[np.ndarray]:
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sketches(s) for s in _shingles(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["doc"], batch["same"], pa.array(found, pa.list_(pa.int64()))], ["doc", "same", "sketches"])
+        shingles = _shingles(batch["text"])
+        longs = pa.list_(pa.int64())
+        found = {
+            "doc": batch["doc"], "same": batch["same"], "sketches": pa.array([sketches(s) for s in shingles], longs),
+            "parity": pa.array([parity(s) for s in shingles], longs), "shingles": pa.array([len(s) for s in shingles], pa.int32()),
+        }
+        yield pa.RecordBatch.from_pydict(found)
 
 
 def _verified(least: float):
@@ -115,17 +137,21 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     group. Keys are not NULL.
 
     Candidates of a sketch first meet one of their number, chosen at random.
-    That is repeated while it joins groups and too many pairs are left between
-    groups; then all pairs left are compared. A group of many copies so costs
+    That is repeated while it halves the pairs left between groups, unless few
+    are left; then all those are compared. A group of many copies so costs
     about its size, and no link between candidates of different groups is lost.
+    Before texts are compared, their parity sketches exclude pairs that differ
+    in too many shingles.
     """
     docs = documents.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     docs = docs.withColumn("same", F.unhex(F.sha2("text", 256)))
     kind = dict(docs.dtypes)["doc"]
-    sketched = stored(docs.mapInArrow(_sketched, f"doc {kind}, same binary, sketches array<bigint>"), "sketches")
+    sketched = stored(docs.mapInArrow(_sketched, f"doc {kind}, same binary, sketches array<bigint>, parity array<bigint>, shingles int"), "sketches")
     firsts = sketched.groupBy("same").agg(F.min("doc").alias("first"))
-    texts = stored(sketched.join(firsts, "same").select("doc", "first", F.when(F.col("doc") == F.col("first"), F.col("sketches")).alias("sketches")), "first-copies")
-    member = texts.where("sketches is not null").dropDuplicates(["doc"]).select("doc", F.explode("sketches").alias("sketch"))
+    own = [F.when(F.col("doc") == F.col("first"), F.col(c)).alias(c) for c in ("sketches", "parity", "shingles")]
+    texts = stored(sketched.join(firsts, "same").select("doc", "first", *own), "first-copies")
+    member = texts.where("sketches is not null").dropDuplicates(["doc"])
+    member = member.select("doc", "parity", "shingles", F.explode("sketches").alias("sketch"))
     shared = member.groupBy("sketch").count().where("count > 1").select("sketch")
     member = stored(member.join(shared, "sketch"), "sketch-members")
     side = stored(docs.join(member.select("doc").distinct(), "doc").select("doc", "text").dropDuplicates(["doc"]), "candidates")
@@ -137,7 +163,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         found = with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(least), f"a {kind}, b {kind}")
         return stored(found, "links")
 
-    links, groups, grouped = None, None, member.withColumn("group", F.col("doc"))
+    links, groups, before, grouped = None, None, None, member.withColumn("group", F.col("doc"))
     for turn in itertools.count():
         # the members of sketches that still span groups, and how many pairs of different groups they have
         sizes = grouped.groupBy("sketch", "group").count().groupBy("sketch").agg(
@@ -147,22 +173,22 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         left, n = sizes.agg(F.sum("pairs"), F.sum("n")).first()
         if not n:
             break
-        every_pair = left <= 2 * n or (turn > 0 and not joined)
+        every_pair = left <= CHEAP_PAIRS * n or (before is not None and 2 * left > before)
+        before = left
         if every_pair:
             x, y = grouped.alias("x"), grouped.alias("y")
-            pairs = x.join(y, F.expr("x.sketch = y.sketch and x.doc < y.doc and x.group != y.group"))
+            pairs = x.join(y, F.expr("x.sketch = y.sketch and x.doc < y.doc and x.group != y.group and " + _may_be_similar("x", "y", least)))
             pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
         else:
-            centre = grouped.groupBy("sketch").agg(F.min_by(F.struct("doc", "group"), F.xxhash64("doc", "sketch", F.lit(turn))).alias("centre"))
-            pairs = grouped.join(centre, "sketch").where("group != centre.group")
+            centre = grouped.groupBy("sketch").agg(F.min_by(F.struct("doc", "group", "parity", "shingles"), F.xxhash64("doc", "sketch", F.lit(turn))).alias("centre"))
+            pairs = grouped.alias("x").join(centre, "sketch").where("group != centre.group and " + _may_be_similar("x", "centre", least))
             pairs = pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"))
         found = linked(pairs.distinct())
-        joined = not found.isEmpty()
-        if joined:
+        if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             groups = connected_components(links)
             grouped = grouped.drop("group").join(groups, F.col("doc") == F.col("node"), "left")
-            grouped = grouped.select("sketch", "doc", F.coalesce("component", "doc").alias("group"))
+            grouped = grouped.select("sketch", "doc", "parity", "shingles", F.coalesce("component", "doc").alias("group"))
         if every_pair:
             break
     if groups is None:
