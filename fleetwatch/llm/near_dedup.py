@@ -27,8 +27,8 @@ SHINGLE = 5
 SKETCHES, TAKEN, SINGLE, SHORT = 40, 6, 12, 16
 #: Bits of a text's parity sketch: each says whether an odd number of its shingles fall on it.
 PARITY_BITS = 1024
-#: Comparing two parity sketches costs about this much less than shuffling one row.
-CHEAP_PAIRS = 64
+#: Comparing two parity sketches costs about this much less than shuffling and writing one row.
+CHEAP_PAIRS = 100
 _ODD = np.random.default_rng(61).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -163,7 +163,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         found = with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(least), f"a {kind}, b {kind}")
         return stored(found, "links")
 
-    links, groups, before, grouped = None, None, None, member.withColumn("group", F.col("doc"))
+    groups, before, grouped = None, None, member.withColumn("group", F.col("doc"))
     for turn in itertools.count():
         # the members of sketches that still span groups, and how many pairs of different groups they have
         sizes = grouped.groupBy("sketch", "group").count().groupBy("sketch").agg(
@@ -173,7 +173,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         left, n = sizes.agg(F.sum("pairs"), F.sum("n")).first()
         if not n:
             break
-        every_pair = left <= CHEAP_PAIRS * n or (before is not None and 2 * left > before)
+        every_pair = left <= 2 * n or (turn > 0 and (left <= CHEAP_PAIRS * n or 2 * left > before))
         before = left
         if every_pair:
             x, y = grouped.alias("x"), grouped.alias("y")
@@ -185,8 +185,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             pairs = pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"))
         found = linked(pairs.distinct())
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = connected_components(links)
+            if groups is not None:
+                found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            groups = connected_components(found)
             grouped = grouped.drop("group").join(groups, F.col("doc") == F.col("node"), "left")
             grouped = grouped.select("sketch", "doc", "parity", "shingles", F.coalesce("component", "doc").alias("group"))
         if every_pair:
