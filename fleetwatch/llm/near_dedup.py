@@ -29,6 +29,8 @@ SKETCHES, TAKEN, SINGLE, SHORT = 40, 6, 12, 16
 PARITY_BITS = 1024
 #: Comparing two parity sketches costs about this much less than shuffling and writing one row.
 CHEAP_PAIRS = 100
+#: Members of a sketch that all its other members are compared with in one turn.
+CENTRES = 3
 _ODD = np.random.default_rng(61).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -136,7 +138,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     under five words are one shingle. Rows that repeat a key share their
     group. Keys are not NULL.
 
-    Candidates of a sketch first meet one of their number, chosen at random.
+    Candidates of a sketch first meet a few of their number, chosen at random.
     That is repeated while it halves the pairs left between groups, unless few
     are left; then all those are compared. A group of many copies so costs
     about its size, and no link between candidates of different groups is lost.
@@ -180,7 +182,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             pairs = x.join(y, F.expr("x.sketch = y.sketch and x.doc < y.doc and x.group != y.group and " + _may_be_similar("x", "y", least)))
             pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
         else:
-            centre = grouped.groupBy("sketch").agg(F.min_by(F.struct("doc", "group", "parity", "shingles"), F.xxhash64("doc", "sketch", F.lit(turn))).alias("centre"))
+            row = F.struct("doc", "group", "parity", "shingles")
+            drawn = [F.min_by(row, F.xxhash64("doc", "sketch", F.lit(CENTRES * turn + i))) for i in range(CENTRES)]
+            centre = grouped.groupBy("sketch").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
+            centre = centre.select("sketch", F.explode("centres").alias("centre"))
             pairs = grouped.alias("x").join(centre, "sketch").where("group != centre.group and " + _may_be_similar("x", "centre", least))
             pairs = pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"))
         found = linked(pairs.distinct())
