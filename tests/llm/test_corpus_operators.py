@@ -162,6 +162,25 @@ def test_near_duplicates(documents):
     assert all(groups[i] == i for i in alone)
 
 
+def test_parity_sketches_never_exceed_the_differences():
+    rng = np.random.default_rng(4)
+    for size in (0, 5, 200, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * size + 1, size).astype(np.uint64)) for _ in "ab")
+        bits = int(np.bitwise_count((near_dedup.parity(a) ^ near_dedup.parity(b)).view(np.uint64)).sum())
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_large_groups_of_near_duplicates_stay_whole_and_apart(spark):
+    families = [[f"f{f}w{i}" for i in range(120)] for f in range(3)]
+    rows = []
+    for n in range(240):  # made-up texts: copies of three texts, each with one word of its own
+        copy = list(families[n % 3])
+        copy[n // 3] = f"own{n}"
+        rows.append((n, " ".join(copy)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {n: n % 3 for n in range(240)}
+
+
 def test_connected_components(spark):
     r = random.Random(5)
     links = [(r.randint(0, 300), r.randint(0, 300)) for _ in range(200)] + [(1000 + i, 1001 + i) for i in range(60)]
