@@ -1,10 +1,12 @@
 """Near-duplicate documents by order min-hash, verified by banded alignment.
 
-A document is its sequence of five-word shingles, each labelled with how often
-it occurred before. A sketch takes the few smallest labelled shingles under a
-random order and keeps them in text order, so it agrees for texts that share
-most shingles in the same order. Documents that share a sketch are candidates;
-the longest common chain of their shingles within a band decides.
+A document is its sequence of five-word shingles. For sketches, each is labelled
+with how often it occurred before. A sketch takes the few smallest labelled
+shingles under a random order and keeps them in text order, so it agrees for
+texts that share most shingles in the same order. Documents that share a sketch
+are candidates; the longest common chain of their shingles within a band decides.
+There a shingle matches any equal one, whatever their labels: an edit in the
+first repeat of a passage changes the labels in all later ones.
 """
 
 from __future__ import annotations
@@ -34,11 +36,15 @@ CENTRES = 3
 _ODD = np.random.default_rng(61).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def labelled_shingles(text_hashes: np.ndarray) -> np.ndarray:
-    """Hashes of a text's shingles, each mixed with its number among equal ones; short texts are one shingle."""
-    if not len(text_hashes):
-        return text_hashes
-    h = words.runs(text_hashes, min(SHINGLE, len(text_hashes)))
+def plain_shingles(text_hashes: np.ndarray) -> np.ndarray:
+    """Hashes of a text's shingles in order; short texts are one shingle."""
+    return words.runs(text_hashes, min(SHINGLE, len(text_hashes))) if len(text_hashes) else text_hashes
+
+
+def labelled(h: np.ndarray) -> np.ndarray:
+    """The shingles, each mixed with its number among equal ones."""
+    if not len(h):
+        return h
     order = np.argsort(h, kind="stable")
     new = np.append(True, np.diff(h[order]) != 0)
     first = np.maximum.accumulate(np.where(new, np.arange(len(h)), 0))
@@ -77,35 +83,57 @@ def _may_be_similar(x: str, y: str, least: float) -> str:
     return f"{1 + least}D * abs({x}.shingles - {y}.shingles) <= {most} and {1 + least}D * ({differ}) <= {most}"
 
 
-def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shared shingles in common order over all shingles of both, aligning positions within the widest useful band."""
-    both, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (1 - least) / (1 + least) * (len(a) + len(b)) + 1  # beyond it, too much would be unmatched
-    near = np.abs(at_a - at_b) <= band
-    at = at_b[near][np.argsort(at_a[near])]
-    if len(at) * (1 + least) < least * (len(a) + len(b)) - 1e-9:
-        return 0.0
+def common_chain(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Length of the longest common subsequence that matches positions at most ``band`` apart.
+
+    Bit j of ``row`` is 0 where the longest chain grows at position j of ``b``;
+    one addition carries a whole row of the alignment forward.
+    """
+    row = full = (1 << len(b)) - 1
+    for i in np.flatnonzero(np.isin(a, b)).tolist():
+        low = max(0, i - band)
+        equal = np.packbits(b[low : i + band + 1] == a[i], bitorder="little")
+        hits = row & int.from_bytes(equal.tobytes(), "little") << low
+        row = (row + hits | row - hits) & full
+    return len(b) - row.bit_count()
+
+
+def similar(a: np.ndarray, b: np.ndarray, labelled_a: np.ndarray, labelled_b: np.ndarray, least: float) -> bool:
+    """Whether shared shingles in common order make up ``least`` of all shingles of both texts.
+
+    The chain of equally labelled shingles is quick to find and never longer
+    than the true one, and the number of equal labelled shingles never smaller;
+    only repeated shingles leave a gap between them that needs the full alignment.
+    """
+    needed = least / (1 + least) * (len(a) + len(b)) - 1e-9
+    both, at_a, at_b = np.intersect1d(labelled_a, labelled_b, assume_unique=True, return_indices=True)
+    if len(both) < needed:
+        return False
+    at = at_b[np.argsort(at_a)]
     if (np.diff(at) > 0).all():
-        chain = len(at)
-    else:
-        tails: list[int] = []
-        for x in at.tolist():
-            i = bisect_left(tails, x)
-            tails[i : i + 1] = [x]
-        chain = len(tails)
-    return chain / max(1, len(a) + len(b) - chain)
+        return True
+    tails: list[int] = []
+    for x in at.tolist():
+        i = bisect_left(tails, x)
+        tails[i : i + 1] = [x]
+    if len(tails) >= needed:
+        return True
+    if len(np.unique(a)) == len(a) and len(np.unique(b)) == len(b):
+        return False
+    band = int((1 - least) / (1 + least) * (len(a) + len(b))) + 1  # beyond it, too much would be unmatched
+    return common_chain(a, b, band) >= needed
 
 
 def _shingles(texts: pa.Array) -> list[np.ndarray]:
     data, offsets = words.text_buffer(texts)
     starts, ends, first = words.spans(data, offsets)
     h = words.hashes(data, starts, ends)
-    return [labelled_shingles(h[a:b]) for a, b in zip(first, first[1:])]
+    return [plain_shingles(h[a:b]) for a, b in zip(first, first[1:])]
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shingles = _shingles(batch["text"])
+        shingles = [labelled(s) for s in _shingles(batch["text"])]
         longs = pa.list_(pa.int64())
         found = {
             "doc": batch["doc"], "same": batch["same"], "sketches": pa.array([sketches(s) for s in shingles], longs),
@@ -116,13 +144,14 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verified(least: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, other = None, None
+        last, other, labels = None, None, None
         for batch in batches:
             hits = []
             for x, b in zip(batch["text_a"], _shingles(batch["text_b"])):
                 if other is None or x.as_py() != last:
                     last, other = x.as_py(), _shingles(pa.array([x.as_py()], pa.string()))[0]
-                hits.append(similarity(other, b, least) >= least - 1e-9)
+                    labels = labelled(other)
+                hits.append(similar(other, b, labels, labelled(b), least))
             yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
 
     return verify

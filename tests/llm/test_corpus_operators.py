@@ -162,6 +162,28 @@ def test_near_duplicates(documents):
     assert all(groups[i] == i for i in alone)
 
 
+@pytest.mark.parametrize("repeats", [2, 5, 10])
+def test_near_duplicates_with_edits_in_the_first_repeat_of_a_passage(spark, repeats):
+    passage = [f"p{i}" for i in range(100)]  # made-up words
+    edited = [f"new{i}" if i in (20, 50, 80) else w for i, w in enumerate(passage)]
+    rows = [(1, " ".join(passage * repeats)), (2, " ".join(edited + passage * (repeats - 1)))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {1: 1, 2: 1}
+
+
+def test_common_chain_is_the_longest_within_the_band():
+    r = np.random.default_rng(9)
+    for _ in range(200):
+        a, b = (r.integers(0, 4, r.integers(0, 30)).astype(np.uint64) for _ in "ab")
+        band = int(r.integers(0, 31))
+        best = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                match = best[i, j] + 1 if x == y and abs(i - j) <= band else 0
+                best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], match)
+        assert near_dedup.common_chain(a, b, band) == best[-1, -1]
+
+
 def test_parity_sketches_never_exceed_the_differences():
     rng = np.random.default_rng(4)
     for size in (0, 5, 200, 5000):
