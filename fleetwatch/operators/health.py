@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.common import K, server_snapshots, with_settings
+from fleetwatch.operators.common import K, database_names, server_snapshots, with_settings
 
 
 def _cpu_schedulers(arr: Column) -> Column:
@@ -353,27 +353,47 @@ def backups_since_full(catalog: DataFrame) -> DataFrame:
     )
 
 
-def ha_status(servers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replica state per database with the server's clustering flag.
+def ha_status(servers: DataFrame, catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Cluster state and replica synchronization, one row per inventory snapshot, database and replica.
 
-    A database is failover-ready when it is online, in a replica group and its
-    log is not held back by the replica.
+    Every row carries its server's clusters (with quorum), nodes, members and
+    networks at that snapshot. Databases outside a replica group have NULL
+    replica columns. Without a replica's own word, a database is failover-ready
+    when it is online, in a replica group and its log is not held back by it.
     """
     s = server_snapshots(servers).select("server_id", F.col("snapshot_ts").alias("_ts"), "server_name", "is_clustered")
     latest = s.groupBy("server_id").agg(F.max_by(F.struct("server_name", "is_clustered"), "_ts").alias("s"))
-    c = catalog.join(latest, "server_id", "left")
-    ready = (F.col("state") == 0) & F.col("replica_role").isNotNull() & (F.col("log_reuse_wait_desc") != "AVAILABILITY_REPLICA")
-    return c.select(
-        *K, F.col("s.server_name").alias("server_name"), F.col("s.is_clustered").alias("is_clustered"),
-        "database_id", "name", "replica_role", "secondary_allow_connections", "state_desc", "log_reuse_wait_desc",
-        "log_size_kb", "log_used_kb", F.coalesce(ready, F.lit(False)).alias("failover_ready"),
+    parts = ["clusters", "cluster_nodes", "cluster_members", "cluster_networks"]
+    taken = inventory.where(" or ".join(f"{c} is not null" for c in [*parts, "replicas"])).dropDuplicates(K)
+    databases = catalog.groupBy("server_id", "database_id").agg(F.max_by(F.struct(
+        "snapshot_ts", "name", "replica_role", "secondary_allow_connections", "state", "state_desc", "log_reuse_wait_desc", "log_size_kb", "log_used_kb",
+    ), "snapshot_ts").alias("d"))
+    at = taken.select("server_id", F.col("snapshot_ts").alias("_at"))
+    databases = databases.join(at, "server_id", "left").select(
+        "server_id", F.coalesce("_at", "d.snapshot_ts").alias("snapshot_ts"), "database_id", "d"
+    )
+    replicas = taken.select(*K, F.explode("replicas").alias("r")).select(*K, F.col("r.database_id").alias("database_id"), "r")
+    rows = databases.join(replicas, [*K, "database_id"], "full_outer").join(taken.select(*K, *parts), K, "full_outer")
+    ready = (F.col("d.state") == 0) & F.col("d.replica_role").isNotNull() & (F.col("d.log_reuse_wait_desc") != "AVAILABILITY_REPLICA")
+    return rows.join(latest, "server_id", "left").select(
+        *K, "s.server_name", "s.is_clustered", *parts, "database_id", "d.name", "d.replica_role", "d.secondary_allow_connections",
+        "d.state_desc", "d.log_reuse_wait_desc", "d.log_size_kb", "d.log_used_kb",
+        *[f"r.{c}" for c in (
+            "replica_id", "is_local", "synchronization_state_desc", "synchronization_health_desc", "is_suspended", "suspend_reason_desc",
+            "log_send_queue_size", "log_send_rate", "redo_queue_size", "redo_rate", "last_commit_time", "secondary_lag_seconds", "is_database_joined",
+        )],
+        F.coalesce("r.is_failover_ready", ready, F.lit(False)).alias("failover_ready"),
     )
 
 
-def resource_pools(servers: DataFrame) -> DataFrame:
-    """Per server sample and resource pool: grant memory, grantees and waiters, online schedulers."""
+def resource_pools(servers: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per server snapshot and resource pool: classifier, limits, CPU affinity, grants and its workload groups.
+
+    ``affinity_schedulers`` lists the schedulers of the pool's mask and is NULL
+    without affinity. ``workload_groups`` holds usage and limits of each group.
+    """
     s = processor_counts(servers)
-    pools = s.select(*K, "online_cpus", F.explode("semaphores").alias("m")).groupBy(*K, F.col("m.pool_id").alias("pool_id")).agg(
+    grants = s.select(*K, "online_cpus", F.explode("semaphores").alias("m")).groupBy(*K, F.col("m.pool_id").alias("pool_id")).agg(
         F.first("online_cpus").alias("online_cpus"),
         (F.sum("m.target_memory_kb") / 1024.0).alias("target_mb"),
         (F.sum("m.granted_memory_kb") / 1024.0).alias("granted_mb"),
@@ -382,11 +402,25 @@ def resource_pools(servers: DataFrame) -> DataFrame:
         F.sum("m.waiter_count").alias("waiter_count"),
         F.sum("m.timeout_error_count").alias("timeout_error_count"),
     )
-    return pools
+    settings = [
+        "pool_name", "classifier_function", "pool_min_cpu_percent", "pool_max_cpu_percent", "pool_cap_cpu_percent", "pool_min_memory_percent",
+        "pool_max_memory_percent", "pool_used_memory_kb", "pool_max_memory_kb", "pool_scheduler_mask",
+    ]
+    group = F.struct(*[f"g.{c}" for c in (
+        "group_id", "name", "importance", "total_request_count", "active_request_count", "queued_request_count", "blocked_task_count",
+        "total_cpu_usage_ms", "request_max_memory_grant_percent", "group_max_requests", "max_dop",
+    )])
+    pools = inventory.dropDuplicates(K).select(*K, F.explode("workload_groups").alias("g")).groupBy(*K, F.col("g.pool_id").alias("pool_id")).agg(
+        *[F.first(f"g.{c}").alias(c) for c in settings], F.array_sort(F.collect_set(group)).alias("workload_groups")
+    )
+    schedulers = F.expr("filter(sequence(0, 63), i -> shiftright(pool_scheduler_mask, i) & 1 = 1)")
+    return grants.join(pools, [*K, "pool_id"], "full_outer").withColumn(
+        "affinity_schedulers", F.when(F.col("pool_scheduler_mask").isNotNull(), schedulers)
+    )
 
 
-def feature_usage(catalog: DataFrame) -> DataFrame:
-    """Database and feature pairs visible in the catalog: snapshots, FILESTREAM, replicas, full-text."""
+def feature_usage(catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Database and feature pairs: persisted feature lists, and snapshots, FILESTREAM, replicas and full-text from the catalog."""
     c = catalog.select(
         *K, "database_id", F.col("name").alias("database_name"),
         F.array_compact(F.array(
@@ -396,7 +430,10 @@ def feature_usage(catalog: DataFrame) -> DataFrame:
             F.when(F.exists(F.coalesce("files", F.array()), lambda f: f["type_desc"] == "FULLTEXT"), F.lit("Full-text catalog")),
         )).alias("features"),
     )
-    return c.select(*K, "database_id", "database_name", F.explode("features").alias("feature")).distinct()
+    probed = c.select(*K, "database_id", "database_name", F.explode("features").alias("feature"))
+    listed = inventory.select(*K, F.explode("features").alias("f")).select(*K, "f.database_id", F.col("f.feature_name").alias("feature"))
+    listed = listed.join(database_names(catalog), ["server_id", "database_id"], "left").select(probed.columns)
+    return probed.unionByName(listed).distinct()
 
 
 def health_findings(

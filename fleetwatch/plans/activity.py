@@ -151,17 +151,17 @@ def blocked_resources(spark: SparkSession, base: str) -> DataFrame:
 
 def acquired_locks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return L.acquired_locks(t.lock_samples, t.database_catalog)
+    return L.acquired_locks(t.lock_samples, t.database_catalog, t.database_objects)
 
 
 def resolve_lock_objects(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return L.resolve_lock_objects(t.lock_samples, t.database_catalog)
+    return L.resolve_lock_objects(t.lock_samples, t.database_catalog, t.database_objects)
 
 
 def lock_tree(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return L.lock_tree(t.lock_samples, t.database_catalog)
+    return L.lock_tree(t.lock_samples, t.database_catalog, t.database_objects)
 
 
 def wait_resource_labels(spark: SparkSession, base: str) -> DataFrame:

@@ -85,15 +85,17 @@ def backups_since_full(spark: SparkSession, base: str) -> DataFrame:
 
 def ha_status(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return H.ha_status(t.server_samples, t.database_catalog)
+    return H.ha_status(t.server_samples, t.database_catalog, t.server_inventory)
 
 
 def resource_pools(spark: SparkSession, base: str) -> DataFrame:
-    return H.resource_pools(Tables(spark, base).server_samples)
+    t = Tables(spark, base)
+    return H.resource_pools(t.server_samples, t.server_inventory)
 
 
 def feature_usage(spark: SparkSession, base: str) -> DataFrame:
-    return H.feature_usage(Tables(spark, base).database_catalog)
+    t = Tables(spark, base)
+    return H.feature_usage(t.database_catalog, t.server_inventory)
 
 
 def health_findings(spark: SparkSession, base: str) -> DataFrame:

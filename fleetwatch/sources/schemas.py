@@ -251,6 +251,35 @@ SCHEMAS: dict[str, str] = {
         "files ARRAY<STRUCT<file_id: BIGINT, name: STRING, type_desc: STRING, physical_name: STRING, state_desc: STRING, size_pages: BIGINT, max_size_pages: BIGINT, growth: BIGINT, is_percent_growth: BOOLEAN, volume_mount_point: STRING, file_system_type: STRING, volume_total_bytes: BIGINT, volume_available_bytes: BIGINT>>",
         "backups ARRAY<STRUCT<type: STRING, backup_start_date: TIMESTAMP, backup_finish_date: TIMESTAMP, backup_size: BIGINT, compressed_backup_size: BIGINT, is_copy_only: BOOLEAN>>",
     ]),
+    "database_objects": ",\n".join([
+        "server_id BIGINT",
+        "snapshot_ts TIMESTAMP",
+        "database_id BIGINT",
+        "object_id BIGINT",
+        "index_id BIGINT",
+        "hobt_id BIGINT",
+        "object_name STRING",
+        "schema_name STRING",
+        "owner_name STRING",
+        "type_desc STRING",
+        "index_name STRING",
+    ]),
+    "server_inventory": ",\n".join([
+        "server_id BIGINT",
+        "snapshot_ts TIMESTAMP",
+        "workload_groups ARRAY<STRUCT<group_id: BIGINT, name: STRING, pool_id: BIGINT, pool_name: STRING, classifier_function: STRING, total_request_count: BIGINT, active_request_count: BIGINT, queued_request_count: BIGINT, total_cpu_usage_ms: BIGINT, blocked_task_count: BIGINT, importance: STRING, request_max_memory_grant_percent: BIGINT, group_max_requests: BIGINT, max_dop: BIGINT, pool_min_cpu_percent: BIGINT, pool_max_cpu_percent: BIGINT, pool_cap_cpu_percent: BIGINT, pool_min_memory_percent: BIGINT, pool_max_memory_percent: BIGINT, pool_used_memory_kb: BIGINT, pool_max_memory_kb: BIGINT, pool_scheduler_mask: BIGINT>>",
+        "linked_servers ARRAY<STRUCT<linked_id: BIGINT, name: STRING, product: STRING, provider: STRING, data_source: STRING, catalog: STRING, connect_timeout: BIGINT, query_timeout: BIGINT, is_linked: BOOLEAN, is_rpc_out_enabled: BOOLEAN, is_data_access_enabled: BOOLEAN, modify_date: TIMESTAMP>>",
+        "linked_logins ARRAY<STRUCT<linked_id: BIGINT, local_principal_id: BIGINT, local_principal_name: STRING, uses_self_credential: BOOLEAN, remote_name: STRING, modify_date: TIMESTAMP>>",
+        "triggers ARRAY<STRUCT<database_id: BIGINT, trigger_id: BIGINT, name: STRING, parent_class_desc: STRING, parent_type_desc: STRING, schema_name: STRING, parent_name: STRING, type_desc: STRING, create_date: TIMESTAMP, modify_date: TIMESTAMP, is_ms_shipped: BOOLEAN, is_disabled: BOOLEAN, is_instead_of_trigger: BOOLEAN, is_not_for_replication: BOOLEAN>>",
+        "features ARRAY<STRUCT<database_id: BIGINT, feature_name: STRING>>",
+        "clock_hands ARRAY<STRUCT<cache_address: STRING, name: STRING, type: STRING, pages_kb: BIGINT, pages_in_use_kb: BIGINT, entries_count: BIGINT, entries_in_use_count: BIGINT, clock_hand: STRING, clock_status: STRING, rounds_count: BIGINT, removed_all_rounds_count: BIGINT, removed_last_round_count: BIGINT, updated_last_round_count: BIGINT, last_tick_time: BIGINT>>",
+        "memory_consumers ARRAY<STRUCT<database_id: BIGINT, memory_consumer_id: BIGINT, memory_consumer_type_desc: STRING, object_id: BIGINT, index_id: BIGINT, allocated_bytes: BIGINT, used_bytes: BIGINT>>",
+        "clusters ARRAY<STRUCT<cluster_name: STRING, quorum_type_desc: STRING, quorum_state_desc: STRING>>",
+        "cluster_nodes ARRAY<STRUCT<node_name: STRING, status_description: STRING, is_current_owner: BOOLEAN>>",
+        "cluster_members ARRAY<STRUCT<member_name: STRING, member_type_desc: STRING, member_state_desc: STRING, number_of_quorum_votes: BIGINT>>",
+        "cluster_networks ARRAY<STRUCT<member_name: STRING, network_subnet_ip: STRING, network_prefix_length: BIGINT, is_public: BOOLEAN>>",
+        "replicas ARRAY<STRUCT<database_id: BIGINT, replica_id: STRING, is_local: BOOLEAN, synchronization_state_desc: STRING, synchronization_health_desc: STRING, is_suspended: BOOLEAN, suspend_reason_desc: STRING, log_send_queue_size: BIGINT, log_send_rate: BIGINT, redo_queue_size: BIGINT, redo_rate: BIGINT, last_commit_time: TIMESTAMP, secondary_lag_seconds: BIGINT, is_failover_ready: BOOLEAN, is_database_joined: BOOLEAN>>",
+    ]),
     "ring_records": ",\n".join([
         "server_id BIGINT",
         "snapshot_ts TIMESTAMP",
