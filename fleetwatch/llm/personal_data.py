@@ -32,7 +32,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 PROPOSALS = (
     ("phone", re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")),
     ("email", re.compile(r"(?<![\w.-])[\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?: ?[\[(]dot[\])] ?|\.)[A-Za-z]{2,20}")),
-    ("secret", re.compile(r"(?<=[:=])\s{0,3}[\"'][^\s\"']{12,200}[\"']")),
+    ("secret", re.compile(r"(?<=[:=])\s{0,3}[\"'][^\s\"']{12,}[\"']")),
     ("id", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
 )
 #: Endings and beginnings that real values of each kind have.

@@ -250,3 +250,10 @@ def test_personal_data(spark):
         "a.b@example.com", "x.y@z.org", "+1 (212) 555-0100", "4111 1111 1111 1111", "10.0.0.30"
     ]
     assert set(rows[1].fixed) <= set(rows[1].spans) and not rows[2].spans and not rows[3].spans
+
+
+def test_long_secrets_are_found_whole(spark):
+    token = '"eyJ' + "aB3dE6gH." * 60 + '"'  # a made-up token
+    docs = spark.createDataFrame([(1, f"token ={token} end")], "doc_id bigint, text string")
+    (row,) = personal_data.find_personal_data(docs).collect()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("secret", 7, 7 + len(token))]
