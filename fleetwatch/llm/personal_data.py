@@ -1,7 +1,7 @@
 """Personal data in texts: exact patterns, widened by weakly supervised spans.
 
 Four kinds follow fixed formats and are always reported. Looser patterns propose
-more spans, and three labelers vote on each: the form of the text itself, a
+more spans, and three labelers vote on each: a stricter pattern of its form, a
 gazetteer of known prefixes and endings, and the words before it. How reliable
 each labeler is comes from expectation-maximisation over all votes of the
 corpus, which gives every span a soft label; a logistic classifier trained on
@@ -35,6 +35,13 @@ PROPOSALS = (
     ("secret", re.compile(r"(?<=[:=])\s{0,3}[\"'][^\s\"']{12,}[\"']")),
     ("id", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
 )
+#: Stricter forms than those that propose a span: even separators, matching brackets, mixed characters, no placeholder.
+STRICT = {
+    "phone": re.compile(r"(?:\([0-9]{3}\) [0-9]{3}[ .-]|[0-9]{3}([ .-])[0-9]{3}\1)[0-9]{4}$"),
+    "email": re.compile(r"\w+(?:[.-]\w+)* ?(?:\[at\]|\(at\)) ?[\w-]+(?: ?(?:\[dot\]|\(dot\)) ?|\.)[A-Za-z]{2,}$"),
+    "secret": re.compile(r"\s*([\"'])(?=\S*[0-9])(?=\S*[A-Za-z])[\w+/=.~-]{16,}\1$"),
+    "id": re.compile(r"(?!([0-9])\1\1-\1\1-|123-45-6789)"),
+}
 #: Endings and beginnings that real values of each kind have.
 GAZETTEER = {
     "phone": re.compile(r"\(?(?:[2-9][0-9]{2})\)?.[2-9]"),
@@ -87,7 +94,7 @@ def proposed_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[i
                 continue
             value, before = m[0].strip(), text[max(0, start - 40) : start]
             variety = min(3, len(set(value)) // 5)
-            votes = (len(set(value)) > 4, bool(GAZETTEER[kind].match(m[0])), bool(CONTEXT[kind].search(before)))
+            votes = (bool(STRICT[kind].match(m[0])), bool(GAZETTEER[kind].match(m[0])), bool(CONTEXT[kind].search(before)))
             cell = KINDS.index(kind) << 8 | variety << 4 | sum(v << i for i, v in enumerate(votes))
             found.append((start, KINDS.index(kind), end, cell))
     return found

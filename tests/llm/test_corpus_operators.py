@@ -257,3 +257,12 @@ def test_long_secrets_are_found_whole(spark):
     docs = spark.createDataFrame([(1, f"token ={token} end")], "doc_id bigint, text string")
     (row,) = personal_data.find_personal_data(docs).collect()
     assert [(s.kind, s.start, s.end) for s in row.spans] == [("secret", 7, 7 + len(token))]
+
+
+def test_the_form_labeler_rejects_some_proposals():
+    # Made-up values: each pair has a well-formed one and one that only fits the loose pattern.
+    pairs = [("(212) 555-0147", "212.555 0147"), ("jo.d [at] site [dot] org", "jo.d [at) site (dot] org"),
+             ('="k3y9Zq81LmN0pT7x"', '="container-fluid"'), ("219-45-6780", "111-11-1111")]
+    for good, bad in pairs:
+        votes = [[cell & 1 for *_, cell in personal_data.proposed_spans(text, [])] for text in (good, bad)]
+        assert votes == [[1], [0]], (good, bad)
