@@ -131,7 +131,7 @@ class Network:
 
 def score_quality(
     documents: DataFrame, labels: DataFrame, learned_from: Column, key: str = "doc_id", text: str = "text",
-    label: str = "quality", most_labels: int = 20_000,
+    label: str = "quality", most_labels: int = 20_000, row: str | None = None,
 ) -> DataFrame:
     """Score every whole text: the documents' key and ``score``, the probability of label 1.
 
@@ -140,18 +140,21 @@ def score_quality(
     them, chosen by a hash of the key. Word vectors come from all documents.
     NULL and empty texts have the score of a text without words. Documents
     without labels to learn from all score 0.5. NULL labels are ignored.
+    ``row`` names a column that tells rows with equal or NULL keys apart; it is
+    returned in place of the key.
     """
     vectors = word_vectors(documents, text)
-    features = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    row = row or key
+    features = documents.select(F.col(key).alias("key"), F.col(row).alias("row"), F.col(text).alias("text"))
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _pooled(batch["text"], vectors).astype(np.float32)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays([batch["key"], lists], ["key", "features"])
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["row"], lists], ["key", "row", "features"])
 
-    kind = dict(documents.dtypes)[key]
-    features = stored(features.mapInArrow(pooled, f"key {kind}, features array<float>"), "document-vectors")
+    kinds = dict(documents.dtypes)
+    features = stored(features.mapInArrow(pooled, f"key {kinds[key]}, row {kinds[row]}, features array<float>"), "document-vectors")
     marked = labels.where(learned_from).select(F.col(key).alias("key"), F.col(label).alias("label")).where("label is not null").distinct()
     sample = features.join(marked, "key").orderBy(F.xxhash64("key"), "key", "label").limit(most_labels).collect()
     x = np.array([r["features"] for r in sample], np.float64).reshape(len(sample), 2 * DIMENSIONS)
@@ -162,4 +165,4 @@ def score_quality(
         values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
         return pa.array(network(values.reshape(len(lists), -1) if len(lists) else np.zeros((0, 2 * DIMENSIONS))))
 
-    return features.select(F.col("key").alias(key), score("features").alias("score"))
+    return features.select(F.col("row").alias(row), score("features").alias("score"))
