@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import bpe, embeddings, exact_dedup, language_model, line_dedup, near_dedup, packing
-from fleetwatch.llm import personal_data, quality, substrings
+from fleetwatch.llm import personal_data, quality, substrings, window_packing
 from fleetwatch.llm.storage import table
 
 
@@ -17,6 +17,11 @@ def byte_level_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_vocabulary() -> str:
+    """The vocabulary file without white space in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
@@ -88,3 +93,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         for kind in personal_data.KINDS[: personal_data.FIXED]
     ]
     return found.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 4096 tokens without padding."""
+    return window_packing.pack_windows(table(spark, folder, "documents"), word_vocabulary())
