@@ -22,6 +22,9 @@ ERROR_EVENT = "error_reported"
 STATEMENT_EVENTS = ("sql_statement_completed", "sp_statement_completed", "rpc_completed", "sql_batch_completed")
 DEADLOCK_EVENT = "xml_deadlock_report"
 
+# Enough of an event to know its kind and time; the whole document is still checked.
+_HEADER_SCHEMA = "_name STRING, _timestamp STRING, _corrupt_record STRING"
+
 # Columns identifying one raw event row exactly (digest covers the document).
 _ROW_KEY = ["server_id", "object_name", "file_name", "file_offset", "timestamp_utc", "event_digest"]
 
@@ -273,8 +276,7 @@ def error_hosts_approx(errors: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def hourly_event_counts(raw: DataFrame) -> DataFrame:
     """Per server and hour: errors, completed statements and deadlocks captured."""
-    header = "_name STRING, _timestamp STRING, _corrupt_record STRING"
-    events = distinct_events(shred_events(raw, schema=header), [_ev("_name").alias("event_name"), event_ts()])
+    events = distinct_events(shred_events(raw, schema=_HEADER_SCHEMA), [_ev("_name").alias("event_name"), event_ts()])
     name = F.col("event_name")
     return (
         events.withColumn("hour_start", F.date_trunc("hour", "event_ts"))
@@ -377,31 +379,53 @@ DEADLOCK_SCHEMA = (
     "`victim-list` STRUCT<victimProcess: ARRAY<STRUCT<_id: STRING>>>, "
     "`process-list` STRUCT<process: ARRAY<STRUCT<"
     "_id: STRING, _spid: STRING, _clientapp: STRING, _hostname: STRING, _loginname: STRING, "
-    "_transactionname: STRING, _lasttranstarted: STRING, _currentdb: STRING, "
+    "_transactionname: STRING, _lasttranstarted: STRING, _currentdb: STRING, _waittime: STRING, "
     "executionStack: STRUCT<frame: ARRAY<STRUCT<_procname: STRING, _line: STRING, _stmtstart: STRING, "
     "_stmtend: STRING, _sqlhandle: STRING>>>>>>, "
     f"`resource-list` STRUCT<pagelock: ARRAY<{_LOCK}>, keylock: ARRAY<{_LOCK}>>"
 )
 
 
+def deadlock_times(raw: DataFrame) -> DataFrame:
+    """Key and time of every distinct deadlock event, without its document."""
+    shredded = shred_events(raw, (DEADLOCK_EVENT,), schema=_HEADER_SCHEMA)
+    return shredded.filter("parsed_ok").select(*_ROW_KEY, event_ts()).dropDuplicates(_ROW_KEY)
+
+
+def _with_report(keys: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the parsed report of each deadlock event in ``keys``."""
+    texts = raw.filter(F.col("object_name") == DEADLOCK_EVENT).select(
+        "server_id", "file_name", "file_offset", F.md5(F.coalesce(F.col("event_data"), F.lit(""))).alias("event_digest"), "event_data"
+    )
+    # The report is cut from the original document text: a nested document
+    # handed back by from_xml has its text content unescaped and may not parse.
+    report = F.regexp_extract(X.clean_event_text(F.col("event_data")), r"(?s)(<deadlock[\s>].*</deadlock>)", 1)
+    key = ["server_id", "file_name", "file_offset", "event_digest"]
+    found = keys.join(texts, key).dropDuplicates(_ROW_KEY).drop("event_digest", "timestamp_utc", "object_name")
+    found = found.withColumn("report_xml", F.when(report != "", report)).drop("event_data")
+    return X.parse_once(found, F.col("report_xml"), DEADLOCK_SCHEMA, X.XML_OPTIONS, "report")
+
+
+def deadlock_reports(raw: DataFrame) -> DataFrame:
+    """Every distinct deadlock report, parsed."""
+    reports = distinct_events(shred_events(raw, (DEADLOCK_EVENT,), keep_text=True, schema=_HEADER_SCHEMA), [event_ts(), F.col("event_text")])
+    report = F.regexp_extract("event_text", r"(?s)(<deadlock[\s>].*</deadlock>)", 1)
+    reports = reports.withColumn("report_xml", F.when(report != "", report)).drop("event_text")
+    return X.parse_once(reports, F.col("report_xml"), DEADLOCK_SCHEMA, X.XML_OPTIONS, "report")
+
+
 def latest_deadlock_reports(raw: DataFrame, n: int = 50) -> DataFrame:
     """The newest ``n`` deadlock reports per server, numbered from the newest.
 
-    The top-n filter runs before the report is parsed, and Spark applies it
-    per partition before the shuffle (window group limit).
+    Events are ranked by their keys alone, which Spark already cuts down to
+    ``n`` per partition before the shuffle (window group limit). Only the
+    documents of those that are left are fetched and their reports parsed.
     """
-    # The report is cut from the original document text: a nested document
-    # handed back by from_xml has its text content unescaped and may not parse.
-    report = F.regexp_extract(F.col("event_text"), r"(?s)(<deadlock[\s>].*</deadlock>)", 1)
-    reports = distinct_events(
-        shred_events(raw, (DEADLOCK_EVENT,), keep_text=True),
-        [event_ts(), F.when(report != "", report).alias("report_xml")],
-    )
     w = Window.partitionBy("server_id").orderBy(
         F.col("event_ts").desc_nulls_last(), F.col("file_name").desc_nulls_last(), F.col("file_offset").desc_nulls_last()
     )
-    top = reports.withColumn("deadlock_no", F.row_number().over(w).cast("bigint")).filter(F.col("deadlock_no") <= n)
-    return X.parse_once(top, F.col("report_xml"), DEADLOCK_SCHEMA, X.XML_OPTIONS, "report")
+    top = deadlock_times(raw).withColumn("deadlock_no", F.row_number().over(w).cast("bigint")).filter(F.col("deadlock_no") <= n)
+    return _with_report(top, raw)
 
 
 def latest_deadlocks(raw: DataFrame, n: int = 50) -> DataFrame:

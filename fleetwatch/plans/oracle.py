@@ -321,7 +321,70 @@ j AS (SELECT s.server_id, s.snapshot_ts, s.session_id, r.request_id, s.login_tim
 SELECT *, CAST(greatest(floor((epoch_us(snapshot_ts) - epoch_us(start_time)) / 1000), 0) AS BIGINT) AS elapsed_ms FROM j
 """
 
+CONFIG_DRIFT_SQL = """
+WITH c AS (SELECT DISTINCT * FROM config_samples QUALIFY snapshot_ts = max(snapshot_ts) OVER (PARTITION BY server_id)),
+n AS (SELECT configuration_id, value_in_use, count(*) AS n FROM c GROUP BY ALL),
+f AS (SELECT configuration_id, value_in_use AS fleet_value, n AS servers_with_fleet_value, sum(n) OVER (PARTITION BY configuration_id) AS servers
+      FROM n QUALIFY row_number() OVER (PARTITION BY configuration_id ORDER BY n DESC, value_in_use) = 1)
+SELECT server_id, configuration_id, name, value_in_use, fleet_value, servers, servers_with_fleet_value, n AS servers_with_this_value,
+       value <> value_in_use AS is_pending
+FROM c JOIN f USING (configuration_id) JOIN n USING (configuration_id, value_in_use) WHERE value_in_use <> fleet_value
+"""
+
+STATEMENT_REGRESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM cache_stats WHERE kind = 'statement'),
+b AS (SELECT *, lag(cached_time) OVER w AS b_cached, lag(plan_handle) OVER w AS b_plan, lag(execution_count) OVER w AS b_n,
+             lag(total_elapsed_time) OVER w AS b_elapsed, lag(total_worker_time) OVER w AS b_worker, lag(total_logical_reads) OVER w AS b_reads
+      FROM s WINDOW w AS (PARTITION BY server_id, sql_handle, statement_start_offset ORDER BY snapshot_ts)),
+r AS (SELECT *, cached_time <> b_cached OR execution_count < b_n AS restarted FROM b WHERE b_n IS NOT NULL),
+d AS (SELECT *, CASE WHEN restarted THEN 0 ELSE 1 END AS k, execution_count - k * b_n AS executions FROM r)
+SELECT server_id, snapshot_ts, sql_handle, statement_start_offset, executions, restarted, plan_handle <> b_plan AS plan_changed,
+       (total_elapsed_time - k * b_elapsed) / executions AS avg_elapsed_us, (total_worker_time - k * b_worker) / executions AS avg_worker_us,
+       (total_logical_reads - k * b_reads) / executions AS avg_logical_reads, b_elapsed / nullif(b_n, 0) AS base_elapsed_us,
+       b_worker / nullif(b_n, 0) AS base_worker_us, b_reads / nullif(b_n, 0) AS base_logical_reads, avg_elapsed_us / nullif(base_elapsed_us, 0) AS elapsed_ratio
+FROM d WHERE executions > 0
+"""
+
+STORAGE_FORECAST_SQL = """
+WITH c AS (SELECT * FROM database_catalog QUALIFY snapshot_ts = max(snapshot_ts) OVER (PARTITION BY server_id)),
+f AS (SELECT server_id, database_id, unnest(files) AS f FROM c),
+v AS (SELECT server_id, f.volume_mount_point AS volume_mount_point, max(f.volume_available_bytes) // 1048576 AS free_mb
+      FROM f WHERE f.volume_mount_point IS NOT NULL GROUP BY ALL),
+e AS (SELECT DISTINCT * EXCLUDE snapshot_ts FROM trace_events WHERE event_class BETWEEN 92 AND 95),
+g AS (SELECT x.server_id, x.volume_mount_point, count(*) AS events, sum(coalesce(integer_data, 0)) * 8 / 1024.0 AS growth_mb
+      FROM e JOIN (SELECT DISTINCT server_id, database_id, f.name AS file_name, f.volume_mount_point AS volume_mount_point FROM f) x
+        USING (server_id, database_id, file_name) GROUP BY ALL),
+t AS (SELECT server_id, (epoch_us(max(snapshot_ts)) - epoch_us(min(start_time))) / 86400000000.0 AS days FROM trace_events GROUP BY server_id)
+SELECT server_id, volume_mount_point, free_mb, coalesce(events, 0) AS events, coalesce(growth_mb, 0) AS growth_mb, days,
+       coalesce(growth_mb, 0) / nullif(days, 0) AS growth_mb_per_day, CASE WHEN growth_mb_per_day > 0 THEN free_mb / growth_mb_per_day END AS days_left
+FROM v LEFT JOIN g USING (server_id, volume_mount_point) LEFT JOIN t USING (server_id)
+"""
+
+RECOVERY_EXPOSURE_SQL = """
+WITH d AS (SELECT DISTINCT server_id, snapshot_ts, database_id, name, recovery_model_desc, backups FROM database_catalog
+           WHERE database_id <> 2 AND source_database_id IS NULL
+             AND (server_id, snapshot_ts) IN (SELECT (server_id, max(snapshot_ts)) FROM database_catalog GROUP BY server_id)),
+b AS (SELECT DISTINCT server_id, database_id, b.type AS type, b.backup_start_date AS s, b.backup_finish_date AS f, b.backup_size AS size, b.compressed_backup_size
+      FROM (SELECT server_id, database_id, unnest(backups) AS b FROM d)
+      WHERE NOT b.is_copy_only AND b.backup_start_date IS NOT NULL AND b.backup_finish_date IS NOT NULL),
+full_backup AS (SELECT * FROM b WHERE type IN ('D', 'F', 'P') QUALIFY row_number() OVER (PARTITION BY server_id, database_id ORDER BY s DESC, f DESC, size DESC) = 1),
+differential AS (SELECT b.* FROM b JOIN full_backup x USING (server_id, database_id) WHERE b.type = 'I' AND b.s > x.s
+                 QUALIFY row_number() OVER (PARTITION BY server_id, database_id ORDER BY b.s DESC, b.f DESC, b.size DESC) = 1),
+logs AS (SELECT b.* FROM b JOIN full_backup x USING (server_id, database_id) LEFT JOIN differential y USING (server_id, database_id)
+         WHERE b.type = 'L' AND b.s > coalesce(y.s, x.s)),
+u AS (SELECT server_id, database_id, sum(coalesce(size, 0)) / 1048576.0 AS restore_mb, max(f) AS recoverable_to, count(*) FILTER (type = 'L') AS logs
+      FROM (FROM full_backup UNION ALL FROM differential UNION ALL FROM logs) GROUP BY ALL)
+SELECT d.server_id, d.database_id, name AS database_name, recovery_model_desc, x.s AS full_start, y.s AS differential_start, coalesce(logs, 0) AS logs,
+       restore_mb, recoverable_to, CAST(floor((epoch_us(snapshot_ts) - epoch_us(recoverable_to)) / 60000000) AS BIGINT) AS exposed_minutes
+FROM d LEFT JOIN full_backup x USING (server_id, database_id) LEFT JOIN differential y USING (server_id, database_id) LEFT JOIN u USING (server_id, database_id)
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "config_drift": CONFIG_DRIFT_SQL,
+    "statement_regressions": STATEMENT_REGRESSIONS_SQL,
+    "storage_forecast": STORAGE_FORECAST_SQL,
+    "recovery_exposure": RECOVERY_EXPOSURE_SQL,
     "server_uptime": SERVER_UPTIME_SQL,
     "server_profile": SERVER_PROFILE_SQL,
     "check_firmware": CHECK_FIRMWARE_SQL,

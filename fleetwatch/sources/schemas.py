@@ -280,6 +280,32 @@ SCHEMAS: dict[str, str] = {
         "cluster_networks ARRAY<STRUCT<member_name: STRING, network_subnet_ip: STRING, network_prefix_length: BIGINT, is_public: BOOLEAN>>",
         "replicas ARRAY<STRUCT<database_id: BIGINT, replica_id: STRING, is_local: BOOLEAN, synchronization_state_desc: STRING, synchronization_health_desc: STRING, is_suspended: BOOLEAN, suspend_reason_desc: STRING, log_send_queue_size: BIGINT, log_send_rate: BIGINT, redo_queue_size: BIGINT, redo_rate: BIGINT, last_commit_time: TIMESTAMP, secondary_lag_seconds: BIGINT, is_failover_ready: BOOLEAN, is_database_joined: BOOLEAN>>",
     ]),
+    "buffer_pages": ",\n".join([
+        "server_id BIGINT",
+        "snapshot_ts TIMESTAMP",
+        "database_id BIGINT",
+        "file_id BIGINT",
+        "page_id BIGINT",
+        "page_type STRING",
+        "row_count BIGINT",
+        "free_space_in_bytes BIGINT",
+        "is_modified BOOLEAN",
+        "numa_node BIGINT",
+        "read_microsec BIGINT",
+        "is_in_bpool_extension BOOLEAN",
+    ]),
+    "trace_events": ",\n".join([
+        "server_id BIGINT",
+        "snapshot_ts TIMESTAMP",
+        "event_class BIGINT",
+        "database_id BIGINT",
+        "file_name STRING",
+        "integer_data BIGINT",
+        "duration_us BIGINT",
+        "start_time TIMESTAMP",
+        "end_time TIMESTAMP",
+        "session_id BIGINT",
+    ]),
     "ring_records": ",\n".join([
         "server_id BIGINT",
         "snapshot_ts TIMESTAMP",

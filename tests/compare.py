@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "xe_events", "ddl_messages", "server_samples", "config_samples", "session_samples", "request_samples",
-    "waiting_samples", "lock_samples", "cache_stats", "sql_texts", "database_catalog", "ring_records",
+    "waiting_samples", "lock_samples", "cache_stats", "sql_texts", "database_catalog", "ring_records", "trace_events",
     "orders", "lineitem", "region",
 ]
 
