@@ -125,12 +125,16 @@ def shredded_event_rows(shredded: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def error_events(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct parsable error event.
+    """One typed row per distinct parsable error event (see :func:`typed_errors`)."""
+    return typed_errors(shred_events(raw, (ERROR_EVENT,)))
+
+
+def typed_errors(shredded: DataFrame) -> DataFrame:
+    """One typed row per distinct parsed error event.
 
     The activity id splits into a GUID (lower case) and a sequence number;
     the first frame of the T-SQL stack gives the handle and offsets.
     """
-    shredded = shred_events(raw, (ERROR_EVENT,))
     activity = _action("attach_activity_id")
     stack = _action("tsql_stack")
     frame = X.first_tag(stack, "frame")
@@ -300,7 +304,11 @@ def _bool_text(col: Column) -> Column:
 
 def statement_events(raw: DataFrame) -> DataFrame:
     """One typed row per completed statement, call or batch, fields read by name."""
-    shredded = shred_events(raw, STATEMENT_EVENTS)
+    return typed_statements(shred_events(raw, STATEMENT_EVENTS))
+
+
+def typed_statements(shredded: DataFrame) -> DataFrame:
+    """One typed row per distinct parsed statement event."""
     name = _ev("_name")
     obj = _data("object_name")
     return distinct_events(

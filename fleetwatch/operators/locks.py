@@ -82,24 +82,24 @@ def lock_resources(locks: DataFrame) -> DataFrame:
     )
 
 
-_NAMES = ["object_name", "schema_name", "owner_name"]
+NAMES = ["object_name", "schema_name", "owner_name"]
 
 
-def _with_objects(locks: DataFrame, objects: DataFrame | None) -> DataFrame:
+def with_objects(locks: DataFrame, objects: DataFrame | None) -> DataFrame:
     """Add index, object, schema and owner names by storage unit or object id; unknown ones stay NULL.
 
     A lock on a storage unit also gets the id of the object that owns the unit.
     """
     if objects is None:
-        return locks.withColumns({"index_id": F.lit(None).cast("bigint"), **{c: F.lit(None).cast("string") for c in ["index_name", *_NAMES]}})
+        return locks.withColumns({"index_id": F.lit(None).cast("bigint"), **{c: F.lit(None).cast("string") for c in ["index_name", *NAMES]}})
     db = ["server_id", "database_id"]
     units = objects.where("hobt_id is not null").groupBy(*db, "hobt_id").agg(
         F.max_by(F.struct(F.col("object_id").alias("owner"), "index_id", "index_name"), "snapshot_ts").alias("unit")
     )
-    names = objects.where("object_id is not null").groupBy(*db, "object_id").agg(F.max_by(F.struct(*_NAMES), "snapshot_ts").alias("names"))
+    names = objects.where("object_id is not null").groupBy(*db, "object_id").agg(F.max_by(F.struct(*NAMES), "snapshot_ts").alias("names"))
     found = locks.join(units, [*db, "hobt_id"], "left").withColumn("object_id", F.coalesce("object_id", "unit.owner"))
     return found.join(names, [*db, "object_id"], "left").select(
-        *locks.columns, "unit.index_id", "unit.index_name", *[f"names.{c}" for c in _NAMES]
+        *locks.columns, "unit.index_id", "unit.index_name", *[f"names.{c}" for c in NAMES]
     )
 
 
@@ -111,10 +111,10 @@ def acquired_locks(locks: DataFrame, catalog: DataFrame, objects: DataFrame | No
     """
     resolved = lock_resources(locks).withColumnRenamed("resource_database_id", "database_id")
     resolved = resolved.withColumn("object_id", F.coalesce("object_id", "metadata_object_id"))
-    out = _with_objects(resolved, objects).join(database_names(catalog), ["server_id", "database_id"], "left")
+    out = with_objects(resolved, objects).join(database_names(catalog), ["server_id", "database_id"], "left")
     return out.select(
         *_LOCK_KEY, "request_exec_context_id", "database_id", "database_name", "resource_type", "resource_subtype",
-        "resource_description", "object_id", *_NAMES, "hobt_id", "index_id", "index_name",
+        "resource_description", "object_id", *NAMES, "hobt_id", "index_id", "index_name",
         "file_id", "page_id", "slot_id", "key_hash", "stats_id", "app_lock_name",
         "request_mode", "request_type", "request_status", "request_owner_type",
     )
@@ -124,7 +124,7 @@ def resolve_lock_objects(locks: DataFrame, catalog: DataFrame, objects: DataFram
     """Lock counts per request resolved to database, object, index, schema and owner names."""
     resolved = acquired_locks(locks, catalog, objects)
     keys = _LOCK_KEY + [
-        "database_id", "database_name", "resource_type", "object_id", *_NAMES, "hobt_id", "index_id", "index_name",
+        "database_id", "database_name", "resource_type", "object_id", *NAMES, "hobt_id", "index_id", "index_name",
         "request_mode", "request_status",
     ]
     return resolved.groupBy(*keys).agg(F.count(F.lit(1)).alias("lock_count"))
@@ -144,7 +144,7 @@ def lock_tree(locks: DataFrame, catalog: DataFrame, objects: DataFrame | None =
     db_locks = summary.filter(~is_object).groupBy(*_LOCK_KEY, "database_id", "database_name").agg(
         F.array_sort(F.collect_list(F.struct("resource_type", "request_mode", "request_status", "lock_count"))).alias("locks")
     )
-    owner = [*_LOCK_KEY, "database_id", "database_name", "object_id", *_NAMES, "hobt_id"]
+    owner = [*_LOCK_KEY, "database_id", "database_name", "object_id", *NAMES, "hobt_id"]
     modes = summary.filter(is_object).withColumn("hobt_id", F.when(F.col("object_id").isNull(), F.col("hobt_id")))
     modes = modes.groupBy(*owner, "resource_type", "index_name", "request_mode", "request_status").agg(F.sum("lock_count").alias("lock_count"))
     obj_modes = modes.groupBy(*owner).agg(
@@ -152,7 +152,7 @@ def lock_tree(locks: DataFrame, catalog: DataFrame, objects: DataFrame | None =
         F.array_sort(F.collect_list(F.struct("resource_type", "index_name", "request_mode", "request_status", "lock_count"))).alias("locks"),
     )
     objs = obj_modes.groupBy(*_LOCK_KEY, "database_id", F.col("database_name").alias("_name")).agg(
-        F.array_sort(F.collect_list(F.struct("object_id", "hobt_id", *_NAMES, "lock_count", "locks"))).alias("objects")
+        F.array_sort(F.collect_list(F.struct("object_id", "hobt_id", *NAMES, "lock_count", "locks"))).alias("objects")
     )
     # by id alone: the name is NULL for a database that the catalog lacks
     dbs = db_locks.join(objs, [*_LOCK_KEY, "database_id"], "full_outer").withColumn("database_name", F.coalesce("database_name", "_name"))

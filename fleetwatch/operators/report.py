@@ -171,6 +171,10 @@ class ReportOptions:
     tempdb: bool = True
     agent_jobs: bool = False
     outer_command: bool = False
+    plans: int = 0  # 1: of the statement, 2: of the batch
+    deltas: bool = False
+    session_options: bool = False
+    blocked_resources: bool = False
     formatted: bool = False
     columns: list[str] = field(default_factory=lambda: ["*"])
     sort: list[tuple[str, bool]] | str | None = None
@@ -180,11 +184,20 @@ class ReportOptions:
             raise ValueError("sleeping must be 0, 1 or 2")
         if self.task_level not in (0, 1, 2):
             raise ValueError("task_level must be 0, 1 or 2")
+        if self.plans not in (0, 1, 2):
+            raise ValueError("plans must be 0, 1 or 2")
         for kind, _ in (self.include, self.exclude):
             if kind not in ("session", *A.FILTER_FIELDS):
                 raise ValueError(f"unknown filter type: {kind}")
 
 
+def blocked_by_session(waits: DataFrame, catalog: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+    """The resources that each session's lock waits are for, with object names, as one sorted list per session."""
+    named = L.with_objects(L.blocked_resources(waits, catalog).where("session_id is not null"), objects)
+    what = ["lock_type", "database_name", "object_name", "schema_name", "index_name", "object_id", "hobt_id", "file_id", "page_id", "app_hash", "metadata_class"]
+    return named.groupBy(*S).agg(F.array_sort(F.collect_set(F.struct(*what))).alias("blocked_resources"))
+
+
 def activity_report(
     sessions: DataFrame,
     requests: DataFrame,
@@ -195,8 +208,13 @@ def activity_report(
     catalog: DataFrame,
     cache_stats: DataFrame | None = None,
     options: ReportOptions | None = None,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole activity report: one row per sampled request or session, per snapshot."""
+    """The whole activity report: one row per sampled request or session, per snapshot.
+
+    Each option adds the columns of its operator. ``objects`` names locked
+    objects; without it they have ids only.
+    """
     o = options or ReportOptions()
     o.validate()
     act = A.session_activity(sessions, requests)
@@ -229,10 +247,18 @@ def activity_report(
     if o.block_leaders:
         rep = rep.join(B.block_leaders(sessions, requests), S, "left")
     if o.locks:
-        tree = L.lock_tree(locks, catalog).select(
+        tree = L.lock_tree(locks, catalog, objects).select(
             *K, F.col("request_session_id").alias("session_id"), F.col("request_request_id").alias("_lrid"), "lock_xml"
         )
         rep = rep.withColumn("_lrid", F.coalesce("request_id", F.lit(0))).join(tree, S + ["_lrid"], "left").drop("_lrid")
+    if o.plans and cache_stats is not None:
+        rep = rep.join(attach_plans(requests, cache_stats, o.plans), R, "left")
+    if o.deltas:
+        rep = rep.join(A.snapshot_deltas(requests, servers), R, "left")
+    if o.session_options:
+        rep = rep.join(A.session_options(sessions, requests), S, "left")
+    if o.blocked_resources:
+        rep = rep.join(blocked_by_session(waits, catalog, objects), S, "left")
     if o.agent_jobs:
         rep = rep.withColumn("job_id", T.agent_job_id(F.col("program_name"))).withColumn("job_step", T.agent_job_step(F.col("program_name")))
     if o.outer_command:
@@ -252,6 +278,22 @@ IDLE_WAITS = ("WAITFOR", "SP_SERVER_DIAGNOSTICS_SLEEP", "TRACEWRITE", "BROKER_RE
 ACTIVE_STATUS = ("running", "runnable", "suspended", "rollback")
 
 
+def session_statements(sessions: DataFrame, requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """What each session runs, or ran last when it is idle: (server_id, snapshot_ts, session_id, statement).
+
+    Of several requests the one with the lowest id counts. An idle session is
+    known by the batch behind its last handle, else by its input buffer.
+    """
+    texts = texts.select("server_id", "sql_handle", "text")
+    first = distinct_requests(requests).groupBy(*S).agg(
+        F.min_by(F.struct("sql_handle", "statement_start_offset", "statement_end_offset"), "request_id").alias("r")
+    )
+    both = distinct_sessions(sessions).select(*S, "most_recent_sql_handle", "input_buffer").join(first, S, "full_outer")
+    both = both.withColumn("sql_handle", F.coalesce("r.sql_handle", "most_recent_sql_handle")).join(texts, ["server_id", "sql_handle"], "left")
+    running = T.running_statement(F.col("text"), F.col("r.statement_start_offset"), F.col("r.statement_end_offset"))
+    return both.select(*S, F.coalesce(F.when(F.col("r.sql_handle").isNotNull(), running).otherwise(F.col("text")), "input_buffer").alias("statement"))
+
+
 def currently_executing(
     sessions: DataFrame,
     requests: DataFrame,
@@ -259,11 +301,14 @@ def currently_executing(
     sql_texts: DataFrame,
     catalog: DataFrame,
     include_system: bool = False,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
     """Active requests with task totals, temp writes, server CPUs, log use, object and blocker statement.
 
     Task counters are summed per request before joining, so request totals
-    are not multiplied by the task count; elapsed time is floored at 0.
+    are not multiplied by the task count; elapsed time is floored at 0. A
+    blocker that runs nothing shows its last batch. ``objects`` names the
+    module that a statement belongs to.
     """
     r = distinct_requests(requests).filter(F.col("status").isin(*ACTIVE_STATUS))
     if not include_system:
@@ -275,31 +320,33 @@ def currently_executing(
         (F.col("task_space.user_objects_alloc_page_count") + F.col("task_space.internal_objects_alloc_page_count")).alias("tempdb_writes_pages"),
     )
     s = distinct_sessions(sessions).select(*S, "login_name", "host_name", "program_name")
-    texts = distinct_texts(sql_texts).select("server_id", "sql_handle", "text", F.col("dbid").alias("text_dbid"), F.col("objectid").alias("object_id"))
+    texts = distinct_texts(sql_texts)
+    modules = L.with_objects(texts.select("server_id", "sql_handle", "text", F.col("dbid").alias("database_id"), F.col("objectid").alias("object_id"), F.lit(None).cast("bigint").alias("hobt_id")), objects)
+    modules = modules.select("server_id", "sql_handle", "text", "object_id", "object_name", "schema_name")
     srv = server_snapshots(servers).select(*K, "cpu_count")
     logs = catalog.select(
         "server_id", "database_id",
         F.when(F.col("log_size_kb") > 0, F.round(F.col("log_used_kb") * 100.0 / F.col("log_size_kb"), 2)).alias("log_used_pct"),
         "snapshot_ts",
     ).groupBy("server_id", "database_id").agg(F.max_by("log_used_pct", "snapshot_ts").alias("log_used_pct"))
+    blockers = r.where("blocking_session_id > 0").select(*K, F.col("blocking_session_id").alias("session_id")).distinct()
+    blockers = blockers.join(session_statements(sessions, requests, texts), S).select(
+        *K, F.col("session_id").alias("blocking_session_id"), F.col("statement").alias("blocker_statement")
+    )
     j = (
         r.join(s, S, "left")
-        .join(texts, ["server_id", "sql_handle"], "left")
+        .join(modules, ["server_id", "sql_handle"], "left")
         .join(srv, K, "left")
         .join(logs, ["server_id", "database_id"], "left")
         .join(database_names(catalog), ["server_id", "database_id"], "left")
+        .join(blockers, [*K, "blocking_session_id"], "left")
     )
-    j = j.withColumn("statement", T.running_statement(F.col("text"), F.col("statement_start_offset"), F.col("statement_end_offset")))
-    blockers = j.select(*K, F.col("session_id").alias("blocking_session_id"), F.col("statement").alias("blocker_statement"), F.col("object_id").alias("blocker_object_id"))
-    blockers = blockers.groupBy(*K, "blocking_session_id").agg(F.min_by(F.struct("blocker_statement", "blocker_object_id"), "blocker_statement").alias("b"))
-    out = j.join(blockers, K + ["blocking_session_id"], "left")
-    elapsed = F.greatest(F.col("total_elapsed_time"), F.lit(0))
-    return out.select(
-        *R, "status", "command", "database_id", "database_name", "object_id", "login_name", "host_name", "program_name",
-        "cpu_time", "reads", "logical_reads", "writes", "pending_io", "tempdb_writes_pages", elapsed.alias("elapsed_ms"),
+    statement = T.running_statement(F.col("text"), F.col("statement_start_offset"), F.col("statement_end_offset"))
+    return j.select(
+        *R, "status", "command", "database_id", "database_name", "object_id", "schema_name", "object_name", "login_name", "host_name", "program_name",
+        "cpu_time", "reads", "logical_reads", "writes", "pending_io", "tempdb_writes_pages", F.greatest(F.col("total_elapsed_time"), F.lit(0)).alias("elapsed_ms"),
         "wait_type", "wait_time", "blocking_session_id", "percent_complete", F.col("cpu_count").alias("server_cpus"),
-        "log_used_pct", "statement", F.col("b.blocker_statement").alias("blocker_statement"),
-        F.col("b.blocker_object_id").alias("blocker_object_id"),
+        "log_used_pct", statement.alias("statement"), "blocker_statement",
     )
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import events as E
-from fleetwatch.sources.tables import Tables, output_path, publish, state_dir, write_partitioned_by_date
+from fleetwatch.sources.tables import Tables, output_path, publish, state_dir, stored, write_partitioned_by_date
+
+
+def _parsed_apart(spark: SparkSession, base: str, names: tuple[str, ...] | None, quarantine_output: str) -> DataFrame:
+    """Parse event documents once, publish those that do not parse and return all as a stored table."""
+    shredded = stored(E.shred_events(Tables(spark, base).xe_events, names), "shredded")
+    publish(E.quarantine(shredded), quarantine_output)
+    return shredded
 
 
 def event_file_ingest(spark: SparkSession, base: str, output: str | bool | None = None, quarantine_output: str | None = None) -> DataFrame:
@@ -23,12 +30,10 @@ def event_file_ingest(spark: SparkSession, base: str, output: str | bool | None
     read back from there; rows that do not parse are published apart
     (``quarantine_output``, by default beside the events).
     """
-    shredded = E.shred_events(Tables(spark, base).xe_events)
-    rows = E.shredded_event_rows(shredded)
     path = output_path(spark, "event_file_ingest", output)
     if path is None:
-        return rows
-    publish(E.quarantine(shredded), quarantine_output or f"{path}_quarantine")
+        return E.shredded_event_rows(E.shred_events(Tables(spark, base).xe_events))
+    rows = E.shredded_event_rows(_parsed_apart(spark, base, None, quarantine_output or f"{path}_quarantine"))
     written = write_partitioned_by_date(rows, path, "event_ts")
     try:
         return spark.read.parquet(written).select(*rows.columns)
@@ -54,12 +59,13 @@ def error_report(spark: SparkSession, base: str, output: str | bool | None = Non
     """Which errors happen most, where and since when, written as a table.
 
     The summary is published to ``output`` (by default a folder next to the
-    checkpoint folder; ``False`` skips writing) and read back from there.
+    checkpoint folder; ``False`` skips writing) and read back from there. Error
+    documents that do not parse are published beside it (``_quarantine``).
     """
     t = Tables(spark, base)
-    enriched = E.enrich_errors(E.error_events(t.xe_events), t.sql_texts, t.database_catalog)
-    report = E.error_summary(enriched)
     path = output_path(spark, "error_report", output)
+    errors = E.error_events(t.xe_events) if path is None else E.typed_errors(_parsed_apart(spark, base, (E.ERROR_EVENT,), f"{path}_quarantine"))
+    report = E.error_summary(E.enrich_errors(errors, t.sql_texts, t.database_catalog))
     if path is None:
         return report
     return spark.read.parquet(publish(report, path))
@@ -96,9 +102,8 @@ def error_history_retention(
     """Append the dated error summary to a history table and read it back.
 
     The history is partitioned by ``log_date``: a load replaces the rows of
-    its own date, loads older than ``keep_days`` before ``log_date`` are
-    dropped from the new version, and the read-back prunes to partitions from
-    ``from_date`` on. ``history`` defaults to a folder next to the session's
+    its own date and expires loads older than ``keep_days`` before ``log_date``,
+    and the read-back only opens the folders of dates from ``from_date`` on. ``history`` defaults to a folder next to the session's
     checkpoint folder.
     """
     from fleetwatch.operators.history import replace_and_expire, read_history
@@ -125,13 +130,14 @@ def statement_duration_report(spark: SparkSession, base: str, output: str | bool
     """Per server and object: duration statistics of statements passing the capture filter.
 
     Written as a table to ``output`` (default: next to the checkpoint folder;
-    ``False`` skips writing) and read back from there.
+    ``False`` skips writing) and read back from there. Statement documents that
+    do not parse are published beside it (``_quarantine``).
     """
-    statements = E.filter_statement_events(E.statement_events(Tables(spark, base).xe_events))
-    report = E.duration_by_object(statements)
     path = output_path(spark, "statement_duration_report", output)
     if path is None:
-        return report
+        return E.duration_by_object(E.filter_statement_events(E.statement_events(Tables(spark, base).xe_events)))
+    statements = E.typed_statements(_parsed_apart(spark, base, E.STATEMENT_EVENTS, f"{path}_quarantine"))
+    report = E.duration_by_object(E.filter_statement_events(statements))
     return spark.read.parquet(publish(report, path))
 
 

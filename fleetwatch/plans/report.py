@@ -17,15 +17,15 @@ from fleetwatch.sources.tables import Tables, output_path, replace_date_partitio
 def _report(t: Tables, options: RP.ReportOptions | None) -> DataFrame:
     return RP.activity_report(
         t.session_samples, t.request_samples, t.waiting_samples, t.lock_samples, t.server_samples,
-        t.sql_texts, t.database_catalog, t.cache_stats, options,
+        t.sql_texts, t.database_catalog, t.cache_stats, options, t.database_objects,
     )
 
 
 def activity_report(spark: SparkSession, base: str, options: RP.ReportOptions | None = None) -> DataFrame:
-    """The full activity report; by default with waits, text, temp space, transactions, locks and leaders."""
+    """The full activity report; by default with everything that its options offer."""
     o = options or RP.ReportOptions(
         transactions=True, locks=True, block_leaders=True, average_time=True, agent_jobs=True,
-        outer_command=True, formatted=True, task_level=2,
+        outer_command=True, formatted=True, task_level=2, plans=1, deltas=True, session_options=True, blocked_resources=True,
     )
     return _report(Tables(spark, base), o)
 
@@ -77,7 +77,7 @@ def activity_history_append(
 
 def currently_executing(spark: SparkSession, base: str, include_system: bool = False) -> DataFrame:
     t = Tables(spark, base)
-    return RP.currently_executing(t.session_samples, t.request_samples, t.server_samples, t.sql_texts, t.database_catalog, include_system)
+    return RP.currently_executing(t.session_samples, t.request_samples, t.server_samples, t.sql_texts, t.database_catalog, include_system, t.database_objects)
 
 
 def running_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -108,6 +108,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "fleetwatch", purpose, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to a fresh work folder and read it back, so that later steps share one computation."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def state_dir(spark: SparkSession, purpose: str) -> str:
     """A stable folder for tables that persist between runs (history, audit).
 
@@ -118,12 +125,16 @@ def state_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(os.path.dirname(root), "fleetwatch-state", purpose)
 
 
-def append_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Append a report to a destination table."""
-    writer = df.write.mode("append").format(fmt)
+def append_report(df: DataFrame, path: str, keys: list[str] | None = None, partition_by: list[str] | None = None) -> None:
+    """Append a report to a destination table; with ``keys``, only rows whose keys the table lacks."""
+    spark = df.sparkSession
+    _, folder, fs = _hadoop(spark, path)
+    if keys and fs.exists(folder):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(*keys), keys, "left_anti")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.parquet(path)
 
 
 def report_ddl(df: DataFrame) -> str:

@@ -122,3 +122,19 @@ def test_memory_setting_verdicts(spark):
     assert got[1] == ("WARNING_DEFAULT", "OK", "OK", "GROWING")
     # 12000 MB is above one node's 8192 MB; minimum 0 on a virtual machine; 100 MB free; target below committed.
     assert got[3] == ("WARNING_ABOVE_NODE", "WARNING_ZERO_ON_VM", "WARNING_LOW_FREE", "SHRINKING")
+
+
+def test_history_keeps_other_dates_without_copying_them(spark):
+    root = tempfile.mkdtemp(prefix="hist-") + "/h"
+
+    def load(day, n):
+        rows = spark.createDataFrame([(i,) for i in range(n)], "v long").withColumn("log_date", F.to_date(F.lit(day)))
+        return replace_and_expire(spark, rows, root, "log_date", day, 15)
+
+    load("2026-11-10", 5)
+    newest = load("2026-11-20", 3)
+    assert spark.read.parquet(newest).count() == 3
+    counts = {str(r.log_date): r["count"] for r in read_history(spark, root, "log_date", "2026-01-01").groupBy("log_date").count().collect()}
+    assert counts == {"2026-11-10": 5, "2026-11-20": 3}
+    load("2026-11-20", 0)
+    assert read_history(spark, root, "log_date", "2026-11-11").count() == 0
