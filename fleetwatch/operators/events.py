@@ -76,14 +76,18 @@ def quarantine(shredded: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
-def distinct_events(shredded: DataFrame, columns: list[Column]) -> DataFrame:
-    """Parsed events, exact repeated rows once, projected to ``columns``."""
-    return (
-        shredded.filter(F.col("parsed_ok"))
-        .select(*_ROW_KEY, *columns)
-        .dropDuplicates(_ROW_KEY)
-        .drop("event_digest", "timestamp_utc", "object_name")
-    )
+def distinct_events(shredded: DataFrame, columns: list[Column], lateness: str | None = None) -> DataFrame:
+    """Parsed events, exact repeated rows once, projected to ``columns``.
+
+    On a stream, ``lateness`` sets a watermark on ``event_ts`` (one of the
+    columns), and keys of events older than that are forgotten.
+    """
+    rows = shredded.filter(F.col("parsed_ok")).select(*_ROW_KEY, *columns)
+    if lateness is None:
+        rows = rows.dropDuplicates(_ROW_KEY)
+    else:
+        rows = rows.filter("event_ts is not null").withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(_ROW_KEY)
+    return rows.drop("event_digest", "timestamp_utc", "object_name")
 
 
 def _ev(field: str) -> Column:
@@ -129,8 +133,8 @@ def error_events(raw: DataFrame) -> DataFrame:
     return typed_errors(shred_events(raw, (ERROR_EVENT,)))
 
 
-def typed_errors(shredded: DataFrame) -> DataFrame:
-    """One typed row per distinct parsed error event.
+def typed_errors(shredded: DataFrame, lateness: str | None = None) -> DataFrame:
+    """One typed row per distinct parsed error event; a stream needs the ``lateness`` of repeats.
 
     The activity id splits into a GUID (lower case) and a sequence number;
     the first frame of the T-SQL stack gives the handle and offsets.
@@ -160,6 +164,7 @@ def typed_errors(shredded: DataFrame) -> DataFrame:
             F.when(has_frame, X.as_long(X.attribute(frame, "offsetStart"))).alias("frame_offset_start"),
             F.when(has_frame, X.as_long(X.attribute(frame, "offsetEnd"))).alias("frame_offset_end"),
         ],
+        lateness,
     )
 
 
