@@ -1,13 +1,15 @@
 """Near-duplicate embeddings: all pairs above a cosine, found by traversing pairs of cover trees.
 
 Vectors are dealt to blocks, and each block becomes a tree of nested levels
-whose nodes cover their points within halving radii. For every pair of blocks
-the two trees are descended together: a pair of nodes whose distance exceeds
-their covering radii plus the threshold holds no pair of points and is pruned.
+whose nodes cover their points within halving radii. Trees are built once. For
+every pair of blocks the two are descended together: a pair of nodes whose
+distance exceeds their covering radii plus the threshold holds no pair of points
+and is pruned.
 """
 
 from __future__ import annotations
 
+import pickle
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +22,8 @@ from fleetwatch.llm.storage import stored
 
 BLOCK = 4096
 RADII = (1.0, 0.5, 0.25)
-_SLACK = 1e-9
+#: Rounding errors of double and of single precision, in which the top levels are compared first.
+_SLACK, _COARSE = 1e-9, 1e-5
 
 
 class CoverTree:
@@ -95,11 +98,17 @@ def close_pairs(a: CoverTree, b: CoverTree, cosine: float):
             near = np.sqrt(np.maximum(0, 2 - 2 * dot)) <= a.reach[level][i] + b.reach[level][j] + apart + _SLACK
         return i[near], j[near]
 
-    for low in range(0, len(a.levels[0]), 256):
-        part = a.points[a.levels[0][low : low + 256]] @ b.points[b.levels[0]].T
-        near = np.sqrt(np.maximum(0, 2 - 2 * part)) <= a.reach[0][low : low + 256, None] + b.reach[0] + apart + _SLACK
-        i, j = np.nonzero(near)
-        yield from descend(0, i + low, j)
+    # Most nodes of the top level cover a single point. Nodes are taken in order of
+    # reach, so that one bound on the cosine holds for a whole stretch of them.
+    order_a, order_b = np.argsort(a.reach[0]), np.argsort(b.reach[0])
+    top_a, top_b = (t.points[t.levels[0][o]].astype(np.float32) for t, o in ((a, order_a), (b, order_b)))
+    for low in range(0, len(order_a), 512):
+        i = order_a[low : low + 512]
+        for at in range(0, len(order_b), 512):
+            j = order_b[at : at + 512]
+            far = min(2.0, a.reach[0][i[-1]] + b.reach[0][j[-1]] + apart)
+            near = np.flatnonzero(top_a[low : low + 512] @ top_b[at : at + 512].T >= 1 - far * far / 2 - _COARSE)
+            yield from descend(0, *keep(0, i[near // len(j)], j[near % len(j)]))
 
 
 def _roots(n: int, x: np.ndarray, y: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -122,46 +131,55 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     Two rows are linked when their cosine, in double precision, is ``cosine``
     or more. component_id is the smallest key reachable by links, and that row
     is kept. Vectors that are NULL or zero or hold NULL or non-finite numbers
-    have no links. Equal vectors are compared once and counted as often as
-    they occur. Vectors have one length. All pairs of blocks are compared, so
-    work grows with the square of the number of different vectors.
+    have no links, nor have vectors of different lengths with each other. Equal
+    vectors are compared once and counted as often as they occur. Rows may
+    share a key or have none; a group's NULL keys count for its component_id
+    only if it has no other. All pairs of blocks are compared, so work grows
+    with the square of the number of different vectors.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     sound = "coalesce(forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x != 0), false)"
     rows = rows.withColumn("v", F.when(F.expr(sound), F.col("v")))
-    distinct = stored(rows.where("v is not null").groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("n")), "vectors")
+    distinct = rows.where("v is not null").groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     blocks = max(1, -(-distinct.count() // BLOCK))
-    dealt = distinct.withColumn("block", F.pmod(F.xxhash64("first"), F.lit(blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    dealt = dealt.select("*", other).select("v", "first", "n", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
 
-    def compare(group: pa.Table) -> pa.Table:
+    def build(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        block, first, n = (group[c].to_numpy() for c in ("block", "first", "n"))
         points = group["v"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
         points = points / np.abs(points).max(1, keepdims=True)
         points /= np.linalg.norm(points, axis=1, keepdims=True)
-        low, high = group["a"][0].as_py(), group["b"][0].as_py()
-        at_a, at_b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        links, root = np.zeros(len(group), np.int64), np.arange(len(group))
-        if len(at_a) and len(at_b):
-            tree = CoverTree(points[at_a])
-            for x, y in close_pairs(tree, tree if low == high else CoverTree(points[at_b]), cosine):
-                x, y = at_a[x], at_b[y]
-                if low == high:
-                    x, y = x[x < y], y[x < y]
-                links += np.bincount(x, n[y], len(group)).astype(np.int64) + np.bincount(y, n[x], len(group)).astype(np.int64)
-                root = _roots(len(group), x, y, root)
+        tree = pickle.dumps((CoverTree(points), group["node"].to_numpy(), group["n"].to_numpy()))
+        return pa.table({"size": group["size"][:1], "block": group["block"][:1], "tree": [tree]})
+
+    dealt = distinct.select("v", "node", "n", F.size("v").alias("size"), F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"))
+    trees = stored(dealt.groupBy("size", "block").applyInArrow(build, "size int, block int, tree binary"), "cover-trees")
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    pairs = trees.select("*", other).select("size", "block", "tree", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        found = sorted(zip(group["block"].to_pylist(), map(pickle.loads, group["tree"].to_pylist())), key=lambda x: x[0])
+        same = group["a"][0].as_py() == group["b"][0].as_py()
+        (a, nodes, n), (b, nodes_b, n_b) = found[0][1], found[-1][1]
+        if not same:
+            nodes, n = np.append(nodes, nodes_b), np.append(n, n_b)
+        links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for x, y in close_pairs(a, b, cosine) if same or len(found) == 2 else ():
+            x, y = (x[x < y], y[x < y]) if same else (x, y + len(a.points))
+            links += np.bincount(x, n[y], len(nodes)).astype(np.int64) + np.bincount(y, n[x], len(nodes)).astype(np.int64)
+            root = _roots(len(nodes), x, y, root)
         some = links > 0
-        return pa.table([pa.array(first[some]), pa.array(first[root][some]), pa.array(links[some])], names=["id", "with", "links"])
-
-    found = stored(dealt.groupBy("a", "b").applyInArrow(compare, "id bigint, with bigint, links bigint"), "vector-links")
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("id").alias("a"), F.col("with").alias("b")))
-    known = distinct.join(counts, F.col("first") == F.col("id"), "left").join(groups, F.col("first") == F.col("node"), "left")
-    known = known.select("v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.coalesce("component", "first").alias("component"))
-    component = F.coalesce("component", "id")
+        return pa.table([pa.array(nodes[some]), pa.array(nodes[root][some]), pa.array(links[some])], names=["node", "with", "links"])
+
+    found = stored(pairs.groupBy("size", "a", "b").applyInArrow(compare, "node bigint, with bigint, links bigint"), "vector-links")
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("with").alias("b")))
+    named = groups.join(distinct.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("least"))
+    known = distinct.join(counts, "node", "left").join(groups.join(named, "component"), "node", "left").select(
+        "v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("least")).alias("least")
+    )
+    component = F.when(F.col("v").isNull(), F.col("id")).otherwise(F.col("least"))
     return rows.join(known, "v", "left").select(
         F.col("id").alias(key), F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"),
-        component.alias("component_id"), (F.col("id") == component).alias("kept"),
+        component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
     )

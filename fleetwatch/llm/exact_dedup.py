@@ -22,12 +22,14 @@ def exact_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "tex
     """
     rows = documents.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     rows = rows.withColumn("_digest", F.unhex(F.sha2("_text", 256)))
-    salted = rows.groupBy("_digest", "_text", F.pmod(F.xxhash64("_key"), F.lit(salts)).alias("_salt")).agg(
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_key"), F.lit(salts)).cast("int"))
+    salted = rows.groupBy("_digest", "_text", "_salt").agg(
         F.max("_key").alias("_keep"), F.count("*").alias("_n")
     )
     groups = salted.groupBy("_digest", "_text").agg(F.max("_keep").alias("_keep"), F.sum("_n").alias("_n"))
-    shared = groups.where("_n > 1").select("_digest", "_keep", "_n")
-    return rows.drop("_text").join(shared, "_digest", "left").select(
+    # The result goes back to each salt, so that the copies of one text also leave in several tasks.
+    shared = groups.where("_n > 1").select("_digest", "_keep", "_n", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    return rows.drop("_text").join(shared, ["_digest", "_salt"], "left").select(
         F.col("_key").alias(key),
         F.coalesce("_keep", "_key").alias("keep_id"),
         F.coalesce("_n", F.lit(1)).cast("long").alias("group_size"),

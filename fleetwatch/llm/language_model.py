@@ -9,6 +9,8 @@ from the counts, and the weights are chosen that predict it best.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from fleetwatch.llm import keys, words
 from fleetwatch.llm.storage import stored, text_blocks
 
 #: Text per block of documents and per range of keys.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 WORD, PAIR = 1, 2
 HELD_OUT, COUNTED, DELETED = 0, 1, 2
 #: The token that ends each text and, as context, begins the next.
@@ -44,8 +46,10 @@ class _Tokens:
         before = np.append(END, self.word[:-1])
         self.pair = words.mix(before * np.uint64(0x9E3779B97F4A7C15) + self.word) >> np.uint64(64 - keys.KEY_BITS)
 
-    def distinct(self) -> tuple[tuple[int, int, np.ndarray, np.ndarray], ...]:
-        return tuple((kind, bits, *np.unique(h, return_inverse=True)) for kind, bits, h in ((WORD, 64, self.word), (PAIR, keys.KEY_BITS, self.pair)))
+    def distinct(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Distinct words, then distinct pairs, so that only one kind is held at a time."""
+        for kind, bits, h in ((WORD, 64, self.word), (PAIR, keys.KEY_BITS, self.pair)):
+            yield kind, bits, *np.unique(h, return_inverse=True)
 
 
 def _looked_up(tokens: _Tokens, answers: pa.Table, deleted: bool) -> tuple[np.ndarray, ...]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -23,16 +24,19 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.bpe import Vocabulary
+from fleetwatch.llm.bpe import vocabulary
 from fleetwatch.llm.storage import stored
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the fast encoder cannot split at once, in characters.
+BLANK = 50_000
+LONG_BLANK = re.compile(rf"\s{{{BLANK}}}")
 PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 @cache
 def _encoder(path: str) -> tiktoken.Encoding:
-    v = Vocabulary(path)
+    v = vocabulary(path)
     special = set(v.special.values())
     ranks = {b: i for i, b in enumerate(v.bytes) if b and i not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=v.special)
@@ -52,7 +56,11 @@ def token_pieces(documents: DataFrame, key: str, text: str, path: str, end_id: i
         for batch in batches:
             owner, rows = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = encoder.encode_to_numpy(value.as_py() or "", allowed_special="all")
+                value = value.as_py() or ""
+                if len(value) >= BLANK and LONG_BLANK.search(value):
+                    ids = next(vocabulary(path).encode([value]))
+                else:
+                    ids = encoder.encode_to_numpy(value, allowed_special="all")
                 ids = np.append(ids, end_id).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):

@@ -156,6 +156,10 @@ def score_quality(
     kinds = dict(documents.dtypes)
     features = stored(features.mapInArrow(pooled, f"key {kinds[key]}, row {kinds[row]}, features array<float>"), "document-vectors")
     marked = labels.where(learned_from).select(F.col(key).alias("key"), F.col(label).alias("label")).where("label is not null").distinct()
+    # Few more than most_labels can be among the chosen hashes, so only those are sent to the driver.
+    share = 1.1 * most_labels / max(1, marked.count())
+    if share < 1:
+        marked = marked.where(F.xxhash64("key") < int((share - 0.5) * 2**64))
     sample = features.join(marked, "key").orderBy(F.xxhash64("key"), "key", "label").limit(most_labels).collect()
     x = np.array([r["features"] for r in sample], np.float64).reshape(len(sample), 2 * DIMENSIONS)
     network = Network(x, np.array([float(r["label"]) for r in sample]))
