@@ -86,7 +86,7 @@ def similar_lines(documents: DataFrame, key: str, text: str, similarity: float)
     both = both.join(found.select(F.col("at").alias("y"), F.col("words").alias("b")), "y")
     shared = F.size(F.array_intersect("a", "b"))
     near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
-    earlier = near.groupBy(F.greatest("x", "y").alias("at")).agg(F.min(F.least("x", "y")).alias("of"))
+    earlier = stored(near.groupBy(F.greatest("x", "y").alias("at")).agg(F.min(F.least("x", "y")).alias("of")), "similar-lines")
 
     matched = sets.join(earlier, "at", "left").where("copies > 1 or of is not null")
     matched = matched.select(*identity, F.coalesce("of", "at").alias("of"))
