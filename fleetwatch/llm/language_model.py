@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import keys, words
-from fleetwatch.llm.storage import stored, text_blocks
+from fleetwatch.llm.storage import free_finished_steps, stored, text_blocks
 
 #: Text per block of documents and per range of keys.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 WORD, PAIR = 1, 2
 HELD_OUT, COUNTED, DELETED = 0, 1, 2
 #: The token that ends each text and, as context, begins the next.
@@ -135,9 +135,13 @@ def score_documents(documents: DataFrame, key: str, text: str, trained_on: Colum
         columns = (cells >> 40, (cells >> 20 & 0xFFFFF) - 1, (cells & 0xFFFFF) - 1)
         return pa.table([*(pa.array(c.astype(np.int32)) for c in columns), pa.array(n)], names=["context", "pair", "word", "n"])
 
-    held_back = docs.where(F.col("role") == DELETED).groupBy("block").cogroup(answers.where(f"block >= {blocks}").groupBy("block"))
-    cells = held_back.applyInArrow(bins, "context int, pair int, word int, n bigint").groupBy("context", "pair", "word")
-    weights = learn_weights([tuple(r) for r in cells.agg(F.sum("n")).collect()], unseen)
+    def binned() -> list[tuple[int, int, int, int]]:
+        held_back = docs.where(F.col("role") == DELETED).groupBy("block").cogroup(answers.where(f"block >= {blocks}").groupBy("block"))
+        cells = held_back.applyInArrow(bins, "context int, pair int, word int, n bigint").groupBy("context", "pair", "word")
+        return [tuple(r) for r in cells.agg(F.sum("n")).collect()]
+
+    weights = learn_weights(binned(), unseen)
+    free_finished_steps(documents.sparkSession)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _Tokens(docs)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.storage import stored
+from fleetwatch.llm.storage import free_finished_steps, stored
 
 #: Words are counted in this many hash classes, so the order of rarity has a fixed size.
 RARITY_CLASSES = 1 << 16
@@ -108,7 +108,8 @@ def drop_similar_lines(
     always stay. A NULL text stays NULL with no lines. Rows that repeat a key
     count as one document whose lines do not precede each other.
     """
-    dropped = similar_lines(documents, key, text, similarity).distinct()
+    dropped = stored(similar_lines(documents, key, text, similarity).distinct(), "dropped-lines")
+    free_finished_steps(documents.sparkSession)
     dropped = dropped.groupBy(F.col("doc").alias("_doc")).agg(
         F.sort_array(F.collect_list(F.struct("line", "of_doc", "of_line"))).alias("_removed")
     )

@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from fleetwatch.sources.tables import work_dir
 
 
+def free_finished_steps(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose frames are no longer in use.
+
+    It does so when the driver's JVM has collected them, which a driver with
+    little to do may put off for hours. Asking for it between steps bounds the
+    disk that a long job takes by its largest steps instead of their sum.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back.
 
     Later steps start from files that every executor can read, so a lost
-    executor costs only its own tasks and no step is computed twice. Spark
-    deletes the shuffle files of earlier steps when the driver's JVM has
-    collected what refers to them; asking for that here bounds the disk that a
-    long job takes by its largest steps instead of their sum.
+    executor costs only its own tasks and no step is computed twice.
     """
+    free_finished_steps(df.sparkSession)
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
