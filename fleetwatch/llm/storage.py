@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ def free_finished_steps(spark: SparkSession) -> None:
 
     It does so when the driver's JVM has collected them, which a driver with
     little to do may put off for hours. Asking for it between steps bounds the
-    disk that a long job takes by its largest steps instead of their sum.
+    disk that a long job takes by its largest steps instead of their sum. The
+    first collection only frees what holds them.
     """
-    spark.sparkContext._jvm.System.gc()
+    collect = spark.sparkContext._jvm.System.gc
+    collect()
+    time.sleep(0.3)
+    collect()
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
