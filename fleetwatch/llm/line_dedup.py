@@ -9,7 +9,7 @@ bounds how many words differ. What is left is verified on the words themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.storage import free_finished_steps, stored
@@ -65,6 +65,30 @@ def _similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     """)).select(F.col("a.at").alias("x"), F.col("b.at").alias("y")).distinct()
 
 
+def _earliest_similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """For each line with a similar earlier one, the earliest: (at, of).
+
+    Candidates are compared on their words from the earliest on, four times as
+    many each round, and a line is done once one matches. Most lines are done
+    with their first candidate, so large groups of like lines are not compared
+    pair by pair.
+    """
+    done, step = None, 1
+    order = Window.partitionBy("at").orderBy("of")
+    while True:
+        now = pairs.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= step)
+        both = now.join(words.withColumnRenamed("words", "a"), "at").join(words.select(F.col("at").alias("of"), F.col("words").alias("b")), "of")
+        shared = F.size(F.array_intersect("a", "b"))
+        near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
+        matched = stored(near.groupBy("at").agg(F.min("of").alias("of")), "similar-lines")
+        done = matched if done is None else done.unionByName(matched)
+        later = pairs.withColumn("turn", F.row_number().over(order)).where(F.col("turn") > step).drop("turn")
+        pairs = stored(later.join(matched, "at", "left_anti"), "line-pairs")
+        if pairs.isEmpty():
+            return done
+        step *= 4
+
+
 def similar_lines(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """Each line that an earlier one repeats or nearly repeats: (doc, line, of_doc, of_line)."""
     lines = stored(line_sets(documents, key, text, similarity), "lines").where("n > 0")
@@ -73,20 +97,15 @@ def similar_lines(documents: DataFrame, key: str, text: str, similarity: float)
         F.min(F.struct("doc", "line")).alias("at"), F.count("*").alias("copies"),
         F.first("prefix").alias("prefix"), F.first("parity").alias("parity"),
     ), "line-sets")
-    pairs = stored(_similar_sets(sets, similarity), "line-pairs")
-
-    asked = pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
+    pairs = _similar_sets(sets, similarity).select(F.greatest("x", "y").alias("at"), F.least("x", "y").alias("of"))
+    pairs = stored(pairs, "line-pairs")
+    asked = pairs.select(F.explode(F.array("at", "of")).alias("at")).distinct()
     asked = asked.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.line").alias("wanted"))
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = texts.join(asked, F.col("key").eqNullSafe(F.col("doc"))).select(
         "doc", F.split("text", "\n").alias("content"), F.explode("wanted").alias("line")
     ).select(F.struct("doc", "line").alias("at"), F.array_distinct(F.array_remove(_words(F.get("content", "line")), "")).alias("words"))
-    found = stored(found, "line-words")
-    both = pairs.join(found.select(F.col("at").alias("x"), F.col("words").alias("a")), "x")
-    both = both.join(found.select(F.col("at").alias("y"), F.col("words").alias("b")), "y")
-    shared = F.size(F.array_intersect("a", "b"))
-    near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
-    earlier = stored(near.groupBy(F.greatest("x", "y").alias("at")).agg(F.min(F.least("x", "y")).alias("of")), "similar-lines")
+    earlier = _earliest_similar(pairs, stored(found, "line-words"), similarity)
 
     matched = sets.join(earlier, "at", "left").where("copies > 1 or of is not null")
     matched = matched.select(*identity, F.coalesce("of", "at").alias("of"))
