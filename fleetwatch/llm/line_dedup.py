@@ -65,7 +65,7 @@ def _similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     """)).select(F.col("a.at").alias("x"), F.col("b.at").alias("y")).distinct()
 
 
-def _earliest_similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def _earliest_similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """For each line with a similar earlier one, the earliest: (at, of).
 
     Candidates are compared on their words from the earliest on, four times as
@@ -77,7 +77,9 @@ def _earliest_similar(pairs: DataFrame, words: DataFrame, similarity: float) ->
     order = Window.partitionBy("at").orderBy("of")
     while True:
         now = pairs.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= step)
-        both = now.join(words.withColumnRenamed("words", "a"), "at").join(words.select(F.col("at").alias("of"), F.col("words").alias("b")), "of")
+        both = now.join(texts.withColumnRenamed("content", "a"), "at").join(texts.select(F.col("at").alias("of"), F.col("content").alias("b")), "of")
+        # Texts travel, as their words would take several times the space.
+        both = both.select("at", "of", *(F.array_distinct(F.array_remove(_words(F.col(c)), "")).alias(c) for c in "ab"))
         shared = F.size(F.array_intersect("a", "b"))
         near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
         matched = stored(near.groupBy("at").agg(F.min("of").alias("of")), "similar-lines")
@@ -104,8 +106,8 @@ def similar_lines(documents: DataFrame, key: str, text: str, similarity: float)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = texts.join(asked, F.col("key").eqNullSafe(F.col("doc"))).select(
         "doc", F.split("text", "\n").alias("content"), F.explode("wanted").alias("line")
-    ).select(F.struct("doc", "line").alias("at"), F.array_distinct(F.array_remove(_words(F.get("content", "line")), "")).alias("words"))
-    earlier = _earliest_similar(pairs, stored(found, "line-words"), similarity)
+    ).select(F.struct("doc", "line").alias("at"), F.get("content", "line").alias("content"))
+    earlier = _earliest_similar(pairs, stored(found, "line-texts"), similarity)
 
     matched = sets.join(earlier, "at", "left").where("copies > 1 or of is not null")
     matched = matched.select(*identity, F.coalesce("of", "at").alias("of"))
