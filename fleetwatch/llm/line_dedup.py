@@ -9,6 +9,8 @@ bounds how many words differ. What is left is verified on the words themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from fleetwatch.llm.storage import free_finished_steps, stored
 
 #: Words are counted in this many hash classes, so the order of rarity has a fixed size.
 RARITY_CLASSES = 1 << 16
+#: Candidates are searched in this many turns, each for its share of the words, which bounds the disk they take.
+TURNS = 4
+#: Parts of a parity sketch: bit b of part p tells whether an odd number of the set's words fall there.
+PARITY = ("p0", "p1", "p2", "p3")
 
 
 def _words(text: Column) -> Column:
@@ -47,48 +53,78 @@ def line_sets(documents: DataFrame, key: str, text: str, similarity: float) -> D
 
     lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
     prefix = f"slice(s, 1, size(s) - cast(ceil({similarity}D * size(s) - 1e-9D) as int) + 1)"
+    odd = "aggregate(s, 0L, (p, x) -> p ^ shiftleft(cast((x & 192) = {} as bigint), cast(x & 63 as int)))"
     return lines.select("doc", "line", F.sort_array(F.transform(hashed, by_rarity)).alias("s")).select(
         "doc", "line", F.xxhash64("s").alias("id"), F.hash("s").alias("id2"), F.size("s").alias("n"),
         F.expr(f"transform({prefix}, x -> cast(x & 2147483647 as int))").alias("prefix"),
-        F.expr("aggregate(s, 0L, (p, x) -> p ^ shiftleft(1L, cast(x & 63 as int)))").alias("parity"),
+        *(F.expr(odd.format(i << 6)).alias(c) for i, c in enumerate(PARITY)),
     )
 
 
-def _similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of distinct sets that may be similar, each named by its first line; no similar pair is missing."""
-    keyed = sets.select("at", "n", "parity", F.posexplode("prefix").alias("i", "token"))
+def _candidates(later: DataFrame, sets: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Pairs (at, of) of a set and an earlier one that may be similar and share a rare word of class ``turn``."""
+
+    def keyed(side: DataFrame) -> DataFrame:
+        words = side.select("at", "n", *PARITY, F.posexplode("prefix").alias("i", "word"))
+        return words.where(F.pmod("word", F.lit(TURNS)) == turn)
+
     need = f"{similarity}D * (a.n + b.n) - 1e-9D"
-    return keyed.alias("a").join(keyed.alias("b"), F.expr(f"""
-        a.token = b.token and (a.n < b.n or a.n = b.n and a.at < b.at) and a.n >= {similarity}D * b.n - 1e-9D
+    differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in PARITY)
+    return keyed(later).alias("a").join(keyed(sets).alias("b"), F.expr(f"""
+        a.word = b.word and b.at < a.at and least(a.n, b.n) >= {similarity}D * greatest(a.n, b.n) - 1e-9D
         and {1 + similarity}D * least(a.n - a.i, b.n - b.i) >= {need}
-        and {1 + similarity}D * (a.n + b.n - bit_count(a.parity ^ b.parity)) >= 2 * ({need})
-    """)).select(F.col("a.at").alias("x"), F.col("b.at").alias("y")).distinct()
-
+        and {1 + similarity}D * (a.n + b.n - ({differing})) >= 2 * ({need})
+    """)).select("a.at", F.col("b.at").alias("of"))
 
-def _earliest_similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """For each line with a similar earlier one, the earliest: (at, of).
 
-    Candidates are compared on their words from the earliest on, four times as
-    many each round, and a line is done once one matches. Most lines are done
-    with their first candidate, so large groups of like lines are not compared
-    pair by pair.
+def _line_texts(documents: DataFrame, key: str, text: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The lines (at, content) that pairs of sets name."""
+    asked = pairs.select(F.explode(F.array("at", "of")).alias("at")).distinct()
+    asked = asked.join(sets.select("at", "doc", "line"), "at").groupBy("doc").agg(F.collect_list(F.struct("at", "line")).alias("wanted"))
+    asked = stored(asked, "asked-lines")  # its size is known from here on, so a small one is broadcast
+    texts = documents.select(F.col(key).alias("key"), F.split(text, "\n").alias("lines"))
+    found = texts.join(asked, F.col("key").eqNullSafe(F.col("doc"))).select("lines", F.explode("wanted").alias("w"))
+    return stored(found.select("w.at", F.get("lines", F.col("w.line")).alias("content")), "line-texts")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The earliest truly similar set of each ``at``, by the words themselves."""
+    both = pairs.join(texts.withColumnRenamed("content", "a"), "at").join(texts.select(F.col("at").alias("of"), F.col("content").alias("b")), "of")
+    # Texts travel, as their words would take several times the space.
+    both = both.select("at", "of", *(F.array_distinct(F.array_remove(_words(F.col(c)), "")).alias(c) for c in "ab"))
+    shared = F.size(F.array_intersect("a", "b"))
+    near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
+    return stored(near.groupBy("at").agg(F.min("of").alias("of")), "similar-lines")
+
+
+def _earliest_similar(documents: DataFrame, key: str, text: str, sets: DataFrame, similarity: float) -> DataFrame:
+    """For each set with a similar earlier one, the earliest: (at, of).
+
+    Only the earliest candidate of each set is kept and compared at first. It
+    settles most sets, so large groups of like lines never become pairs. The
+    sets that it does not settle get all their candidates, compared from the
+    earliest on, four times as many each round.
     """
-    done, step = None, 1
-    order = Window.partitionBy("at").orderBy("of")
-    while True:
-        now = pairs.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= step)
-        both = now.join(texts.withColumnRenamed("content", "a"), "at").join(texts.select(F.col("at").alias("of"), F.col("content").alias("b")), "of")
-        # Texts travel, as their words would take several times the space.
-        both = both.select("at", "of", *(F.array_distinct(F.array_remove(_words(F.col(c)), "")).alias(c) for c in "ab"))
-        shared = F.size(F.array_intersect("a", "b"))
-        near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
-        matched = stored(near.groupBy("at").agg(F.min("of").alias("of")), "similar-lines")
-        done = matched if done is None else done.unionByName(matched)
-        later = pairs.withColumn("turn", F.row_number().over(order)).where(F.col("turn") > step).drop("turn")
-        pairs = stored(later.join(matched, "at", "left_anti"), "line-pairs")
-        if pairs.isEmpty():
-            return done
+    first = [stored(_candidates(sets, sets, similarity, t).groupBy("at").agg(F.min("of").alias("of")), "first-candidates") for t in range(TURNS)]
+    first = stored(reduce(DataFrame.unionByName, first).groupBy("at").agg(F.min("of").alias("of")), "first-candidates")
+    done = _similar(first, _line_texts(documents, key, text, first, sets), similarity)
+    open_sets = stored(sets.join(first.join(done, "at", "left_anti").select("at", F.col("of").alias("tried")), "at"), "open-lines")
+    if open_sets.isEmpty():
+        return done
+    tried = open_sets.select("at", "tried")
+    pairs = [stored(_candidates(open_sets, sets, similarity, t).distinct(), "line-pairs") for t in range(TURNS)]
+    pairs = reduce(DataFrame.unionByName, pairs).distinct().join(tried, "at").where("of > tried").drop("tried")
+    pairs = stored(pairs, "line-pairs")
+    texts = None
+    order, step = Window.partitionBy("at").orderBy("of"), 4
+    while not pairs.isEmpty():
+        texts = texts or _line_texts(documents, key, text, pairs, sets)
+        ranked = pairs.withColumn("turn", F.row_number().over(order))
+        matched = _similar(ranked.where(F.col("turn") <= step).drop("turn"), texts, similarity)
+        done = done.unionByName(matched)
+        pairs = stored(ranked.where(F.col("turn") > step).drop("turn").join(matched, "at", "left_anti"), "line-pairs")
         step *= 4
+    return done
 
 
 def similar_lines(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
@@ -96,23 +132,17 @@ def similar_lines(documents: DataFrame, key: str, text: str, similarity: float)
     lines = stored(line_sets(documents, key, text, similarity), "lines").where("n > 0")
     identity = ["id", "id2", "n"]
     sets = stored(lines.groupBy(*identity).agg(
-        F.min(F.struct("doc", "line")).alias("at"), F.count("*").alias("copies"),
-        F.first("prefix").alias("prefix"), F.first("parity").alias("parity"),
-    ), "line-sets")
-    pairs = _similar_sets(sets, similarity).select(F.greatest("x", "y").alias("at"), F.least("x", "y").alias("of"))
-    pairs = stored(pairs, "line-pairs")
-    asked = pairs.select(F.explode(F.array("at", "of")).alias("at")).distinct()
-    asked = asked.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.line").alias("wanted"))
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = texts.join(asked, F.col("key").eqNullSafe(F.col("doc"))).select(
-        "doc", F.split("text", "\n").alias("content"), F.explode("wanted").alias("line")
-    ).select(F.struct("doc", "line").alias("at"), F.get("content", "line").alias("content"))
-    earlier = _earliest_similar(pairs, stored(found, "line-texts"), similarity)
+        F.min(F.struct("doc", "line", "prefix", *PARITY)).alias("first"), F.count("*").alias("copies"),
+    ).select(*identity, "copies", "first.*"), "line-sets")
+    # Numbers in the order of the sets' first lines stand for them from here on.
+    sets = stored(sets.orderBy("doc", "line").withColumn("at", F.monotonically_increasing_id()), "line-sets")
+    earlier = _earliest_similar(documents, key, text, sets, similarity)
 
+    places = sets.select(F.col("at").alias("of"), F.struct("doc", "line").alias("place"))
     matched = sets.join(earlier, "at", "left").where("copies > 1 or of is not null")
-    matched = matched.select(*identity, F.coalesce("of", "at").alias("of"))
-    return lines.join(matched, identity).where(F.struct("doc", "line") > F.col("of")).select(
-        "doc", "line", F.col("of.doc").alias("of_doc"), F.col("of.line").alias("of_line")
+    matched = matched.select(*identity, F.coalesce("of", "at").alias("of")).join(places, "of")
+    return lines.select("doc", "line", *identity).join(matched, identity).where(F.struct("doc", "line") > F.col("place")).select(
+        "doc", "line", F.col("place.doc").alias("of_doc"), F.col("place.line").alias("of_line")
     )
 
 
