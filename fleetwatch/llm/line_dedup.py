@@ -18,10 +18,10 @@ from fleetwatch.llm.storage import free_finished_steps, stored
 
 #: Words are counted in this many hash classes, so the order of rarity has a fixed size.
 RARITY_CLASSES = 1 << 16
-#: Candidates are searched in this many turns, each for its share of the words, which bounds the disk they take.
-TURNS = 4
+#: Candidates are searched in this many turns, each for its share of the words, which lowers the disk they take.
+TURNS = 2
 #: Parts of a parity sketch: bit b of part p tells whether an odd number of the set's words fall there.
-PARITY = ("p0", "p1", "p2", "p3")
+PARITY = ("p0", "p1")
 
 
 def _words(text: Column) -> Column:
@@ -53,7 +53,7 @@ def line_sets(documents: DataFrame, key: str, text: str, similarity: float) -> D
 
     lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
     prefix = f"slice(s, 1, size(s) - cast(ceil({similarity}D * size(s) - 1e-9D) as int) + 1)"
-    odd = "aggregate(s, 0L, (p, x) -> p ^ shiftleft(cast((x & 192) = {} as bigint), cast(x & 63 as int)))"
+    odd = "aggregate(s, 0L, (p, x) -> p ^ shiftleft(cast((x & 64) = {} as bigint), cast(x & 63 as int)))"
     return lines.select("doc", "line", F.sort_array(F.transform(hashed, by_rarity)).alias("s")).select(
         "doc", "line", F.xxhash64("s").alias("id"), F.hash("s").alias("id2"), F.size("s").alias("n"),
         F.expr(f"transform({prefix}, x -> cast(x & 2147483647 as int))").alias("prefix"),
