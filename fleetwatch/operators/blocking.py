@@ -1,15 +1,18 @@
 """Blocking graphs: who waits on whom, chain heads, transitive blockers.
 
 Wait-for edges run from a request's session to its ``blocking_session_id``
-(when above 0 and not itself) inside one server snapshot. Chains and cycles
-are walked with iterative joins whose every key includes the snapshot, so
-each round is one distributed join; lineage is cut after each round with a
-reliable checkpoint, and the number of rounds is bounded by the chain length
-(or its logarithm for head finding).
+(when above 0 and not itself) inside one server snapshot. A server has at most
+32,767 connections, so the edges of one snapshot always fit a task: transitive
+blockers are found in one pass with a group per snapshot. Chain heads take
+joins that double the distance covered each round, with lineage cut by a
+reliable checkpoint.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,6 @@ from fleetwatch.sources.tables import checkpoint_root
 
 S = K + ["session_id"]
 
-# Rounds after which a still-growing walk is reported instead of truncated.
-MAX_ROUNDS = 10_000
-
 
 def wait_edges(requests: DataFrame) -> DataFrame:
     """Distinct wait-for edges (server_id, snapshot_ts, session_id -> blocker_id)."""
@@ -38,60 +38,92 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _snapshot_rows(snapshot: tuple, **columns: list) -> pa.Table:
+    """Rows of one snapshot; ``snapshot`` holds its key values as Arrow scalars."""
+    n = len(next(iter(columns.values())))
+    keys = {k: pa.repeat(v, n) for k, v in zip(K, snapshot)}
+    return pa.table(keys | {name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+
 def include_blockers(selected: DataFrame, sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """The selected sessions plus every direct and transitive blocker with a session row.
 
     ``added`` is true for sessions that only the blocking chains brought in.
+    Chains are not followed through sessions without a row.
     """
-    edges = wait_edges(requests)
-    present = sessions.select(*S).distinct()
-    chosen = _cut(selected.select(*S).distinct().withColumn("added", F.lit(False)))
-    frontier = chosen.select(*S)
-    for _ in range(MAX_ROUNDS):
-        step = (
-            frontier.join(edges, S)
-            .select(*K, F.col("blocker_id").alias("session_id"))
-            .distinct()
-            .join(present, S, "left_semi")
-            .join(chosen.select(*S), S, "left_anti")
-        )
-        step = _cut(step)
-        if step.isEmpty():
-            return chosen
-        chosen = _cut(chosen.unionByName(step.withColumn("added", F.lit(True))))
-        frontier = step
-    raise RuntimeError("blocking chains longer than the round limit")
+    chosen = selected.select(*S).distinct()
+    present = sessions.select(*K, F.col("session_id").alias("blocker_id")).distinct()
+    edges = wait_edges(requests).join(present, K + ["blocker_id"], "left_semi")
+
+    def blockers(snapshot: tuple, chosen_rows: pa.Table, edge_rows: pa.Table) -> pa.Table:
+        waits_on = defaultdict(list)
+        for session, blocker in zip(edge_rows["session_id"].to_pylist(), edge_rows["blocker_id"].to_pylist()):
+            waits_on[session].append(blocker)
+        todo = chosen_rows["session_id"].to_pylist()
+        seen, added = set(todo), []
+        while todo:
+            new = set(waits_on[todo.pop()]) - seen
+            seen |= new
+            todo += new
+            added += new
+        return _snapshot_rows(snapshot, session_id=added)
+
+    kinds = dict(edges.dtypes)
+    found = chosen.groupBy(*K).cogroup(edges.groupBy(*K)).applyInArrow(
+        blockers, ", ".join(f"{k} {kinds[k]}" for k in K) + ", session_id bigint"
+    )
+    return chosen.withColumn("added", F.lit(False)).unionByName(found.withColumn("added", F.lit(True)))
+
+
+def waiting_sessions(edges: list[tuple[int, int]]) -> dict[int, int]:
+    """How many other sessions wait on each session, directly or down the chain, given (session, blocker) pairs.
+
+    The waiting sessions of each are a set of bits that is passed on to its
+    blockers: sessions that nobody waits on go first, and inside cycles the
+    sets are passed on until none grows.
+    """
+    blockers, direct = defaultdict(list), defaultdict(int)
+    for session, blocker in edges:
+        blockers[session].append(blocker)
+        direct[blocker] += 1
+    bit = {s: 1 << i for i, s in enumerate({*blockers, *direct})}
+    order = [s for s in bit if not direct[s]]
+    for s in order:
+        for b in blockers[s]:
+            direct[b] -= 1
+            if not direct[b]:
+                order.append(b)
+    waiting = dict.fromkeys(bit, 0)
+    todo = deque(dict.fromkeys([*order, *bit]))
+    queued = set(todo)
+    while todo:
+        s = todo.popleft()
+        queued.remove(s)
+        for b in blockers[s]:
+            more = waiting[b] | waiting[s] | bit[s]
+            if more != waiting[b]:
+                waiting[b] = more
+                if b not in queued:
+                    queued.add(b)
+                    todo.append(b)
+    return {s: (w & ~bit[s]).bit_count() for s, w in waiting.items()}
 
 
 def block_leaders(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """For each session, how many other sessions wait on it directly or down the chain.
 
-    Reachability pairs grow one edge per round (semi-naive), only along real
-    wait-for edges, until no new pair appears; cycles end because pairs are
-    kept once. Sessions with several requests count once.
+    Members of a cycle count each other and everything that waits on them.
+    Sessions with several requests count once.
     """
-    edges = wait_edges(requests).select(*K, F.col("session_id").alias("src"), F.col("blocker_id").alias("dst"))
-    reach = _cut(edges)
-    delta = reach
-    for _ in range(MAX_ROUNDS):
-        nxt = (
-            delta.select(*K, "src", F.col("dst").alias("_mid"))
-            .join(edges.select(*K, F.col("src").alias("_mid"), "dst"), K + ["_mid"])
-            .select(*K, "src", "dst")
-            .distinct()
-            .join(reach, K + ["src", "dst"], "left_anti")
-        )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        reach = _cut(reach.unionByName(nxt))
-        delta = nxt
-    else:
-        raise RuntimeError("blocking chains longer than the round limit")
-    counts = (
-        reach.filter(F.col("src") != F.col("dst"))
-        .groupBy(*K, F.col("dst").alias("session_id"))
-        .agg(F.countDistinct("src").alias("blocked_count"))
+
+    def count(snapshot: tuple, rows: pa.Table) -> pa.Table:
+        counts = waiting_sessions(list(zip(rows["session_id"].to_pylist(), rows["blocker_id"].to_pylist())))
+        return _snapshot_rows(snapshot, session_id=list(counts), blocked_count=list(counts.values()))
+
+    edges = wait_edges(requests)
+    kinds = dict(edges.dtypes)
+    counts = edges.groupBy(*K).applyInArrow(
+        count, ", ".join(f"{k} {kinds[k]}" for k in K) + ", session_id bigint, blocked_count bigint"
     )
     nodes = sessions.select(*S).distinct()
     return nodes.join(counts, S, "left").select(*S, F.coalesce("blocked_count", F.lit(0)).cast("bigint").alias("blocked_count"))

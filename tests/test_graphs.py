@@ -97,3 +97,15 @@ def test_wait_resource_labels(spark):
     catalog = frame(spark, "database_catalog", [{"server_id": 1, "snapshot_ts": TS, "database_id": 7, "name": "Sales"}])
     got = {r.session_id: r.resource_label for r in wait_resource_labels(waits, catalog).collect()}
     assert got == {60: "Sales:1:8088 (PFS)", 61: "exchange node 4", 62: "objectlock Sales 99", 63: "remote LNK_A", 64: "threadpool"}
+
+
+def test_waiting_sessions_of_long_chains_and_cycles():
+    n = 5000
+    chain = [(i, i + 1) for i in range(n)]
+    assert B.waiting_sessions(chain) == {i: i for i in range(n + 1)}
+    # a ring of n sessions that the chain leads into, and one session that the ring waits on
+    ring = [(n + i, n + (i + 1) % n) for i in range(n)]
+    counts = B.waiting_sessions([*chain, *ring, (n, -1)])
+    assert counts[0] == 0 and counts[n - 1] == n - 1
+    assert {counts[n + i] for i in range(n)} == {2 * n - 1} and counts[-1] == 2 * n
+    assert B.waiting_sessions([]) == {}
