@@ -63,7 +63,8 @@ def attach_plans(requests: DataFrame, cache_stats: DataFrame, mode: int = 1) ->
     Of several cached plans the one executed last counts.
 
     The cached row is the latest statistics sample not after the request's
-    snapshot. ``plan_source`` says which plan was found.
+    snapshot. ``plan_source`` says which plan was found. Beside a live plan too,
+    ``last_plan_handle`` names the plan that last ran to its end.
     """
     if mode not in (1, 2):
         raise ValueError("mode must be 1 (statement) or 2 (batch)")
@@ -87,7 +88,7 @@ def attach_plans(requests: DataFrame, cache_stats: DataFrame, mode: int = 1) ->
         *R,
         F.coalesce("plan_handle", "cached_plan_handle").alias("query_plan_handle"),
         F.when(live, "live").when(F.col("cached_plan_handle").isNotNull(), "statement" if mode == 1 else "batch").alias("plan_source"),
-        "cached_time", "last_plan_execution",
+        F.col("cached_plan_handle").alias("last_plan_handle"), "cached_time", "last_plan_execution",
     )
 
 

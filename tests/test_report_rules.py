@@ -69,3 +69,21 @@ def test_batch_plan_is_the_one_executed_last(spark):
     ])
     (row,) = RP.attach_plans(requests, stats, mode=2).select(F.col("query_plan_handle")).collect()
     assert row[0] == "0x0a"
+
+
+def test_a_live_plan_leaves_the_last_finished_one_visible(spark):
+    request = {"server_id": 1, "snapshot_ts": LATER, "request_id": 0, "statement_start_offset": 0, "statement_end_offset": -1}
+    requests = frame(spark, "request_samples", [
+        {**request, "session_id": 60, "sql_handle": "0x01", "plan_handle": "0x0c"},
+        {**request, "session_id": 61, "sql_handle": "0x01"},
+        {**request, "session_id": 62, "sql_handle": "0x02", "plan_handle": "0x0d"},
+        {**request, "session_id": 63, "sql_handle": "0x02"},
+    ])
+    stats = frame(spark, "cache_stats", [{
+        "server_id": 1, "snapshot_ts": NOON, "kind": "statement", "sql_handle": "0x01", "plan_handle": "0x0a",
+        "statement_start_offset": 0, "statement_end_offset": -1, "last_execution_time": NOON, "cached_time": NOON,
+    }])
+    got = {r.session_id: (r.query_plan_handle, r.plan_source, r.last_plan_handle) for r in RP.attach_plans(requests, stats).collect()}
+    assert got == {
+        60: ("0x0c", "live", "0x0a"), 61: ("0x0a", "statement", "0x0a"), 62: ("0x0d", "live", None), 63: (None, None, None),
+    }
