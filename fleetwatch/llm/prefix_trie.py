@@ -166,7 +166,7 @@ def prefix_trie(
 
     nodes = stored(shared.groupBy(*NODE).agg(
         F.min("conv").alias("conv"), F.count("*").alias("n_convs"), F.bool_and("last").alias("childless"),
-        *(F.first(c).alias(c) for c in ("depth", "words", "high_before", "low_before")),
+        *(F.first(c).alias(c) for c in ("depth", "words", "high_before", "low_before", "shared_before")),
     ), "shared-nodes")
     owned = nodes.select("conv", "depth", F.lit(True).alias("owner"), "childless", ((F.col("n_convs") - 1) * F.col("words")).alias("saved"))
     members = shared.join(owned, ["conv", "depth"], "left").withColumns({
@@ -185,7 +185,7 @@ def prefix_trie(
     counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
     nothing = F.sha2(F.lit(""), 256)
     exact = nodes.join(totals, NODE).join(digests_of_ends(shared.where("last").select(*NODE, "conv")), NODE, "left").select(
-        "conv", "depth", "high_before", "low_before", F.lit(True).alias("asks"), *counts, F.coalesce("ends_sha256", nothing).alias("ends_sha256")
+        "conv", "depth", "high_before", "low_before", F.col("shared_before").alias("asks"), *counts, F.coalesce("ends_sha256", nothing).alias("ends_sha256")
     )
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     single = alone.select(
@@ -194,6 +194,7 @@ def prefix_trie(
         F.when(F.col("last"), F.sha2(F.col("conv").cast("string"), 256)).otherwise(nothing).alias("ends_sha256"),
     )
     every = exact.unionByName(single)
+    # A node whose parent is surely one conversation's own is that conversation's too, even if the sketch left it open.
     asks = F.col("asks") & (F.col("depth") > 0)
     parents = nodes.select(F.col("high").alias("high_before"), F.col("low").alias("low_before"), F.col("conv").alias("parent"))
     columns = [F.col("conv").alias(key), "depth", F.col("parent").alias("parent_conv_id"), *counts, "ends_sha256"]

@@ -67,6 +67,13 @@ def test_prefix_trie_of_one_conversation_and_of_none(spark):
     assert prefix_trie(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_prefix_trie_keeps_every_node_of_many_unlike_conversations(spark):
+    n, turns = 4000, 3
+    rows = [(c, t, "user", f"{c} {t}", 1) for c in range(n) for t in range(turns)]
+    nodes = prefix_trie(spark.createDataFrame(rows, TURNS)).where("depth > 0").select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children").collect()
+    assert Counter(map(tuple, nodes)) == Counter((c, t + 1, 0 if t == 0 else c, 1, int(t < turns - 1)) for c in range(n) for t in range(turns))
+
+
 def test_word_encoder_equals_the_library():
     encoder, library = window_packing.WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
     r = random.Random(3)
