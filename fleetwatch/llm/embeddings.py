@@ -4,13 +4,15 @@ Vectors are dealt to blocks, and each block becomes a tree of nested levels
 whose nodes cover their points within halving radii. Trees are built once. For
 every pair of blocks the two are descended together: a pair of nodes whose
 distance exceeds their covering radii plus the threshold holds no pair of points
-and is pruned.
+and is pruned. A task compares two groups of blocks, and pairs of groups take
+turns, so that only a few copies of the trees are on disk at a time.
 """
 
 from __future__ import annotations
 
 import pickle
-from itertools import pairwise
+from functools import reduce
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,12 @@ from fleetwatch.llm.components import connected_components
 from fleetwatch.llm.storage import stored
 
 BLOCK = 4096
-RADII = (1.0, 0.5, 0.25)
+#: Groups of blocks that are compared with each other: this many, or more if they would hold too many blocks for a task.
+GROUPS, GROUP_BLOCKS = 16, 8
+#: A turn sends every tree to two tasks, or to more while that makes no more vectors than this.
+TURN_VECTORS = 1 << 18
+#: Wider nodes would prune nothing: two of radius 1 may hold close points wherever they lie.
+RADII = (0.5, 0.25)
 #: Rounding errors of double and of single precision, in which the top levels are compared first.
 _SLACK, _COARSE = 1e-9, 1e-5
 
@@ -111,6 +118,24 @@ def close_pairs(a: CoverTree, b: CoverTree, cosine: float):
             yield from descend(0, *keep(0, i[near // len(j)], j[near % len(j)]))
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    points = vectors.astype(np.float64)
+    points /= np.abs(points).max(1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _packed(tree: CoverTree, vectors: np.ndarray, *columns: np.ndarray) -> bytes:
+    """A tree with the vectors as they were given, which take half the space of its points or less."""
+    tree.points = vectors
+    return pickle.dumps((tree, *columns))
+
+
+def _unpacked(data: bytes) -> tuple:
+    tree, *columns = pickle.loads(data)
+    tree.points = _unit(tree.points)
+    return tree, *columns
+
+
 def _roots(n: int, x: np.ndarray, y: np.ndarray, root: np.ndarray) -> np.ndarray:
     """Labels after joining the ends of each link; ``root`` has the labels so far."""
     while True:
@@ -137,49 +162,65 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     only if it has no other. All pairs of blocks are compared, so work grows
     with the square of the number of different vectors.
     """
-    rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast(kind).alias("v"))
     sound = "coalesce(forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x != 0), false)"
     rows = rows.withColumn("v", F.when(F.expr(sound), F.col("v")))
+    # 128 bits stand for a vector where rows meet their results, so that vectors are not shuffled again.
+    digest = [F.when(F.col("v").isNotNull(), F.xxhash64(F.lit(i), "v")).alias(d) for i, d in enumerate(("high", "low"))]
     distinct = rows.where("v is not null").groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    blocks = max(1, -(-distinct.count() // BLOCK))
+    n_distinct = max(1, distinct.count())
+    blocks = -(-n_distinct // BLOCK)
+    groups = max(min(blocks, GROUPS), -(-blocks // GROUP_BLOCKS))
 
     def build(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        points = group["v"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-        points = points / np.abs(points).max(1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        tree = pickle.dumps((CoverTree(points), group["node"].to_numpy(), group["n"].to_numpy()))
+        given = group["v"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        tree = _packed(CoverTree(_unit(given)), given, group["node"].to_numpy(), group["n"].to_numpy())
         return pa.table({"size": group["size"][:1], "block": group["block"][:1], "tree": [tree]})
 
     dealt = distinct.select("v", "node", "n", F.size("v").alias("size"), F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"))
     trees = stored(dealt.groupBy("size", "block").applyInArrow(build, "size int, block int, tree binary"), "cover-trees")
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    pairs = trees.select("*", other).select("size", "block", "tree", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        found = sorted(zip(group["block"].to_pylist(), map(pickle.loads, group["tree"].to_pylist())), key=lambda x: x[0])
-        same = group["a"][0].as_py() == group["b"][0].as_py()
-        (a, nodes, n), (b, nodes_b, n_b) = found[0][1], found[-1][1]
-        if not same:
-            nodes, n = np.append(nodes, nodes_b), np.append(n, n_b)
+
+    def compare(pair: pa.Table) -> pa.Table:
+        trees = [(block % groups, *_unpacked(tree.as_py())) for block, tree in zip(pair["block"].to_pylist(), pair["tree"])]
+        a, b = pair["a"][0].as_py(), pair["b"][0].as_py()
+        nodes, n = (np.concatenate([t[i] for t in trees]) for i in (2, 3))
+        start = np.cumsum([0, *(len(t[2]) for t in trees)])
         links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for x, y in close_pairs(a, b, cosine) if same or len(found) == 2 else ():
-            x, y = (x[x < y], y[x < y]) if same else (x, y + len(a.points))
-            links += np.bincount(x, n[y], len(nodes)).astype(np.int64) + np.bincount(y, n[x], len(nodes)).astype(np.int64)
-            root = _roots(len(nodes), x, y, root)
+        for i, j in combinations_with_replacement(range(len(trees)), 2):
+            if sorted((trees[i][0], trees[j][0])) != [a, b]:
+                continue
+            for x, y in close_pairs(trees[i][1], trees[j][1], cosine):
+                x, y = x + start[i], y + start[j]
+                if i == j:
+                    x, y = x[x < y], y[x < y]
+                if len(x):
+                    np.add.at(links, x, n[y])
+                    np.add.at(links, y, n[x])
+                    root = _roots(len(nodes), x, y, root)
         some = links > 0
         return pa.table([pa.array(nodes[some]), pa.array(nodes[root][some]), pa.array(links[some])], names=["node", "with", "links"])
 
-    found = stored(pairs.groupBy("size", "a", "b").applyInArrow(compare, "node bigint, with bigint, links bigint"), "vector-links")
+    # Groups whose numbers add up to the same, modulo their count, meet in the same round: each group has one partner in it.
+    rounds = max(2, TURN_VECTORS // n_distinct)
+    turns = []
+    for first in range(0, groups, rounds):
+        meet = F.explode(F.sequence(F.lit(first), F.lit(min(first + rounds, groups) - 1))).alias("round")
+        group = F.col("block") % groups
+        other = F.pmod(F.col("round") - group, F.lit(groups))
+        pairs = trees.select("*", meet).select("size", "block", "tree", F.least(group, other).alias("a"), F.greatest(group, other).alias("b"))
+        turns.append(stored(pairs.groupBy("size", "a", "b").applyInArrow(compare, "node bigint, with bigint, links bigint"), "vector-links"))
+    found = reduce(DataFrame.unionByName, turns)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("with").alias("b")))
     named = groups.join(distinct.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("least"))
     known = distinct.join(counts, "node", "left").join(groups.join(named, "component"), "node", "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("least")).alias("least")
+        *digest, (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("least")).alias("least")
     )
-    component = F.when(F.col("v").isNull(), F.col("id")).otherwise(F.col("least"))
-    return rows.join(known, "v", "left").select(
+    component = F.when(F.col("high").isNull(), F.col("id")).otherwise(F.col("least"))
+    return rows.select("id", *digest).join(known, ["high", "low"], "left").select(
         F.col("id").alias(key), F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
     )

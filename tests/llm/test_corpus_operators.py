@@ -266,3 +266,17 @@ def test_the_form_labeler_rejects_some_proposals():
     for good, bad in pairs:
         votes = [[cell & 1 for *_, cell in personal_data.proposed_spans(text, [])] for text in (good, bad)]
         assert votes == [[1], [0]], (good, bad)
+
+
+def test_vectors_of_many_blocks_are_compared_in_turns(spark, monkeypatch):
+    for setting, value in {"BLOCK": 32, "GROUPS": 5, "GROUP_BLOCKS": 3, "TURN_VECTORS": 1}.items():
+        monkeypatch.setattr(embeddings, setting, value)
+    turns, stored = [], embeddings.stored
+    monkeypatch.setattr(embeddings, "stored", lambda df, purpose: (turns.append(purpose), stored(df, purpose))[1])
+    r = np.random.default_rng(3)
+    points = np.repeat(r.normal(size=(150, 16)), 4, axis=0) + r.normal(size=(600, 16)) * 0.25
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in embeddings.near_duplicate_vectors(frame).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.9).sum(1) - 1).tolist())) and sum(found.values()) > 0
+    assert turns.count("vector-links") > 1
