@@ -1,10 +1,12 @@
 """Removal of repeated and nearly repeated lines by an exact set-similarity join, in Spark SQL functions only.
 
-A line is the set of its words. Words are ordered by rarity, and two sets of
-Jaccard similarity ``t`` must then share a word within short prefixes of both
-(prefix filter). Candidates are further cut by where in the prefixes they meet
-(positional filter), by their sizes (length filter) and by a parity sketch that
-bounds how many words differ. What is left is verified on the words themselves.
+A line is the set of its words, ordered by rarity. Each word that only one of
+two sets has breaks at most two of the other words' neighbourhoods, so two sets
+of Jaccard similarity ``t`` must have a pair of neighbouring words in common
+within short prefixes of both. Such pairs are rare: most lines share none and
+are done after one grouping. Lines that share one are compared from the
+earliest on, and only until nothing earlier can be similar. Before that, parity
+sketches exclude those that differ in too many words.
 """
 
 from __future__ import annotations
@@ -14,14 +16,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.storage import free_finished_steps, stored
+from fleetwatch.llm.storage import free_finished_steps, passing_tables, stored
 
 #: Words are counted in this many hash classes, so the order of rarity has a fixed size.
 RARITY_CLASSES = 1 << 16
-#: Candidates are searched in this many turns, each for its share of the words, which lowers the disk they take.
+#: Lines are grouped by their keys in this many turns, each for its share of the keys, which lowers the disk they take.
 TURNS = 2
 #: Parts of a parity sketch: bit b of part p tells whether an odd number of the set's words fall there.
 PARITY = ("p0", "p1")
+#: How many times as many of a key's earliest lines each round of comparing covers.
+WIDENING = 8
 
 
 def _words(text: Column) -> Column:
@@ -31,6 +35,12 @@ def _words(text: Column) -> Column:
     return F.split(text, " ")
 
 
+def _word_set(line: str) -> Column:
+    """64-bit hashes of a line's different words."""
+    hashed = F.transform(_words(F.col(line)), lambda w: F.xxhash64(w))
+    return F.array_distinct(F.array_remove(hashed, F.xxhash64(F.lit(""))))
+
+
 def _rarity(documents: DataFrame, text: str) -> Column:
     """A constant array: for each hash class of words, how common it is, from 1 (rarest) to 127."""
     words = documents.select(F.explode(_words(F.col(text))).alias("w"))
@@ -41,90 +51,102 @@ def _rarity(documents: DataFrame, text: str) -> Column:
     return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<bigint>")
 
 
+def _n_keys(similarity: float) -> str:
+    """SQL for how many keys a set of ``n`` words needs, so that every similar set has one of them too."""
+    # A similar set lacks up to (1 - similarity) * n of the words; each of them breaks two pairs or one single word.
+    return f"cast(floor({(2 if similarity > 0.5 else 1) * (1 - similarity)}D * n + 1e-9D) as int) + 1"
+
+
 def line_sets(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """One row per line: its position, an identity of its word set, its size, rarest words and parity sketch."""
     levels = _rarity(documents, text)
-    hashed = F.transform(_words(F.col("content")), lambda w: F.xxhash64(w))
-    hashed = F.array_distinct(F.array_remove(hashed, F.xxhash64(F.lit(""))))
 
     def by_rarity(h: Column) -> Column:
         level = F.get(levels, h.bitwiseAND(RARITY_CLASSES - 1).cast("int"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
-    prefix = f"slice(s, 1, size(s) - cast(ceil({similarity}D * size(s) - 1e-9D) as int) + 1)"
     odd = "aggregate(s, 0L, (p, x) -> p ^ shiftleft(cast((x & 64) = {} as bigint), cast(x & 63 as int)))"
-    return lines.select("doc", "line", F.sort_array(F.transform(hashed, by_rarity)).alias("s")).select(
-        "doc", "line", F.xxhash64("s").alias("id"), F.hash("s").alias("id2"), F.size("s").alias("n"),
-        F.expr(f"transform({prefix}, x -> cast(x & 2147483647 as int))").alias("prefix"),
+    sets = lines.select("doc", "line", F.sort_array(F.transform(_word_set("content"), by_rarity)).alias("s")).withColumn("n", F.size("s"))
+    return sets.select(
+        "doc", "line", F.xxhash64("s").alias("id"), F.hash("s").alias("id2"), "n",
+        F.expr(f"transform(slice(s, 1, {_n_keys(similarity)} + 1), x -> cast(x & 2147483647 as int))").alias("prefix"),
         *(F.expr(odd.format(i << 6)).alias(c) for i, c in enumerate(PARITY)),
     )
 
 
-def _candidates(later: DataFrame, sets: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Pairs (at, of) of a set and an earlier one that may be similar and share a rare word of class ``turn``."""
-
-    def keyed(side: DataFrame) -> DataFrame:
-        words = side.select("at", "n", *PARITY, F.posexplode("prefix").alias("i", "word"))
-        return words.where(F.pmod("word", F.lit(TURNS)) == turn)
-
-    need = f"{similarity}D * (a.n + b.n) - 1e-9D"
+def _shared_keys(sets: DataFrame, similarity: float) -> DataFrame:
+    """The keys that several sets have: (key, at, n, i, rank), with the key's place in the set and the set's among the key's."""
+    following = "slice(prefix, 2, size(prefix))" if similarity > 0.5 else "array()"  # after the last word comes nothing
+    keys = f"zip_with(prefix, {following}, (x, y) -> shiftleft(cast(x as bigint), 31) | coalesce(cast(y as bigint), 0L))"
+    keyed = sets.select("at", "n", F.expr(f"posexplode(slice({keys}, 1, {_n_keys(similarity)}))").alias("i", "key"))
+    order = Window.partitionBy("key").orderBy("at")
+    ranked = [
+        stored(
+            keyed.where(F.pmod("key", F.lit(TURNS)) == turn)
+            .select("*", F.row_number().over(order).alias("rank"), F.lead("at").over(order).alias("next"))
+            .where("rank > 1 or next is not null").drop("next"),
+            "shared-keys",
+        )
+        for turn in range(TURNS)
+    ]
+    return reduce(DataFrame.unionByName, ranked)
+
+
+def _few_differences(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (at, of) whose parity sketches differ in no more bits than similar sets may differ in words."""
+    a, b = (sets.select(F.col("at").alias(c), F.struct("n", *PARITY).alias(side)) for c, side in (("at", "a"), ("of", "b")))
     differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in PARITY)
-    return keyed(later).alias("a").join(keyed(sets).alias("b"), F.expr(f"""
-        a.word = b.word and b.at < a.at and least(a.n, b.n) >= {similarity}D * greatest(a.n, b.n) - 1e-9D
-        and {1 + similarity}D * least(a.n - a.i, b.n - b.i) >= {need}
-        and {1 + similarity}D * (a.n + b.n - ({differing})) >= 2 * ({need})
-    """)).select("a.at", F.col("b.at").alias("of"))
+    few = f"{1 + similarity}D * ({differing}) <= {1 - similarity}D * (a.n + b.n) + 1e-6D"
+    return pairs.join(a, "at").join(b, "of").where(few).select("at", "of")
 
 
-def _line_texts(documents: DataFrame, key: str, text: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lines (at, content) that pairs of sets name."""
+def _asked_words(documents: DataFrame, key: str, text: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The word sets (at, words) that pairs of sets name."""
     asked = pairs.select(F.explode(F.array("at", "of")).alias("at")).distinct()
     asked = asked.join(sets.select("at", "doc", "line"), "at").groupBy("doc").agg(F.collect_list(F.struct("at", "line")).alias("wanted"))
     asked = stored(asked, "asked-lines")  # its size is known from here on, so a small one is broadcast
     texts = documents.select(F.col(key).alias("key"), F.split(text, "\n").alias("lines"))
     found = texts.join(asked, F.col("key").eqNullSafe(F.col("doc"))).select("lines", F.explode("wanted").alias("w"))
-    return stored(found.select("w.at", F.get("lines", F.col("w.line")).alias("content")), "line-texts")
+    found = found.select("w.at", F.get("lines", F.col("w.line")).alias("content"))
+    return stored(found.select("at", _word_set("content").alias("words")), "line-words")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The earliest truly similar set of each ``at``, by the words themselves."""
-    both = pairs.join(texts.withColumnRenamed("content", "a"), "at").join(texts.select(F.col("at").alias("of"), F.col("content").alias("b")), "of")
-    # Texts travel, as their words would take several times the space.
-    both = both.select("at", "of", *(F.array_distinct(F.array_remove(_words(F.col(c)), "")).alias(c) for c in "ab"))
+def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The earliest truly similar set of each ``at``, by all their words."""
+    both = pairs.join(words.withColumnRenamed("words", "a"), "at").join(words.select(F.col("at").alias("of"), F.col("words").alias("b")), "of")
     shared = F.size(F.array_intersect("a", "b"))
-    near = both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
+    near = both.where(shared * (1 + similarity) >= similarity * (F.size("a") + F.size("b")) - 1e-9)
     return stored(near.groupBy("at").agg(F.min("of").alias("of")), "similar-lines")
 
 
 def _earliest_similar(documents: DataFrame, key: str, text: str, sets: DataFrame, similarity: float) -> DataFrame:
     """For each set with a similar earlier one, the earliest: (at, of).
 
-    Only the earliest candidate of each set is kept and compared at first. It
-    settles most sets, so large groups of like lines never become pairs. The
-    sets that it does not settle get all their candidates, compared from the
-    earliest on, four times as many each round.
+    Every set first meets the earliest set of each of its keys, then those up
+    to the eighth, and so on. A similar one that is found is a bound: from then
+    on only still earlier sets matter. In a large group of like lines nearly all
+    are settled by the first one, so the group never becomes pairs.
     """
-    first = [stored(_candidates(sets, sets, similarity, t).groupBy("at").agg(F.min("of").alias("of")), "first-candidates") for t in range(TURNS)]
-    first = stored(reduce(DataFrame.unionByName, first).groupBy("at").agg(F.min("of").alias("of")), "first-candidates")
-    done = _similar(first, _line_texts(documents, key, text, first, sets), similarity)
-    open_sets = stored(sets.join(first.join(done, "at", "left_anti").select("at", F.col("of").alias("tried")), "at"), "open-lines")
-    if open_sets.isEmpty():
-        return done
-    tried = open_sets.select("at", "tried")
-    pairs = [stored(_candidates(open_sets, sets, similarity, t).distinct(), "line-pairs") for t in range(TURNS)]
-    pairs = reduce(DataFrame.unionByName, pairs).distinct().join(tried, "at").where("of > tried").drop("tried")
-    pairs = stored(pairs, "line-pairs")
-    texts = None
-    order, step = Window.partitionBy("at").orderBy("of"), 4
-    while not pairs.isEmpty():
-        texts = texts or _line_texts(documents, key, text, pairs, sets)
-        ranked = pairs.withColumn("turn", F.row_number().over(order))
-        matched = _similar(ranked.where(F.col("turn") <= step).drop("turn"), texts, similarity)
-        done = done.unionByName(matched)
-        pairs = stored(ranked.where(F.col("turn") > step).drop("turn").join(matched, "at", "left_anti"), "line-pairs")
-        step *= 4
-    return done
+    shared = _shared_keys(sets, similarity)
+    waiting = shared.where("rank > 1").select("key", "at", "n", "i", F.col("at").alias("bound"))
+    found, low, high = [], 0, 1
+    while True:
+        pairs = waiting.alias("a").join(shared.where(f"rank > {low} and rank <= {high}").alias("b"), F.expr(f"""
+            a.key = b.key and b.at < a.bound and least(a.n, b.n) >= {similarity}D * greatest(a.n, b.n) - 1e-9D
+            and {1 + similarity}D * (least(a.i, b.i) + least(a.n - a.i, b.n - b.i)) >= {similarity}D * (a.n + b.n) - 1e-9D
+        """)).select("a.at", F.col("b.at").alias("of"))
+        pairs = stored(pairs.distinct(), "line-pairs")
+        pairs = stored(_few_differences(pairs, sets, similarity), "like-lines")
+        found.append(_similar(pairs, _asked_words(documents, key, text, pairs, sets), similarity))
+        # A key stays open for a set while its next member is earlier than what the set has found.
+        following = shared.where(f"rank = {high + 1}").select("key", F.col("at").alias("next"))
+        waiting = waiting.join(following, "key").where("next < bound").join(found[-1], "at", "left")
+        waiting = waiting.withColumn("bound", F.coalesce("of", "bound")).where("next < bound").drop("next", "of")
+        waiting = stored(waiting, "open-lines")
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, found).groupBy("at").agg(F.min("of").alias("of"))
+        low, high = high, high * WIDENING
 
 
 def similar_lines(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
@@ -159,7 +181,8 @@ def drop_similar_lines(
     always stay. A NULL text stays NULL with no lines. Rows that repeat a key
     count as one document whose lines do not precede each other.
     """
-    dropped = stored(similar_lines(documents, key, text, similarity).distinct(), "dropped-lines")
+    with passing_tables(documents.sparkSession):
+        dropped = stored(similar_lines(documents, key, text, similarity).distinct(), "dropped-lines")
     free_finished_steps(documents.sparkSession)
     dropped = dropped.groupBy(F.col("doc").alias("_doc")).agg(
         F.sort_array(F.collect_list(F.struct("line", "of_doc", "of_line"))).alias("_removed")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,26 @@ from pyspark.sql import functions as F
 from fleetwatch.sources.tables import work_dir
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside, except the last one, which is the result.
+
+    A long job so keeps only what later steps read.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for name in made[:-1]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def free_finished_steps(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose frames are no longer in use.
 
@@ -32,6 +55,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     free_finished_steps(df.sparkSession)
     path = work_dir(df.sparkSession, purpose)
+    if (made := _passing.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -85,6 +85,22 @@ def test_similar_lines(documents):
         assert r.text == (None if text is None else "\n".join(x for j, x in enumerate(text.split("\n")) if j not in gone))
 
 
+def test_many_lines_that_differ_in_one_word_make_few_pairs(spark, monkeypatch):
+    pairs, write = [], line_dedup.stored
+
+    def counted(df, purpose):
+        table = write(df, purpose)
+        pairs.append(table.count() if purpose == "line-pairs" else 0)
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    # made-up notices, alike but for a number
+    rows = [(i, f"this made up notice number {i} stands here only for the test of large groups") for i in range(400)]
+    result = line_dedup.drop_similar_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: [tuple(x) for x in r.removed] for r in result} == {i: [(0, 0, 0)] if i else [] for i in range(400)}
+    assert sum(pairs) < 2 * len(rows)
+
+
 def test_encoding_matches_the_library_and_decodes_back(documents):
     library = tokenizers.Tokenizer.from_file(VOCABULARY)
     r = random.Random(8)
