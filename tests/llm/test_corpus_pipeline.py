@@ -29,3 +29,11 @@ def test_quality_scores_rows_without_a_doc_id(spark, tmp_path):
     rows = [(None, "some words"), (None, "other words"), (3, "more words"), (3, "yet more words")]
     # without labels every text scores 0.5 and stays
     assert len(texts_after(spark, pipeline.drop_low_quality, rows, str(tmp_path))) == 4
+
+
+def test_documents_with_ids_of_their_own_are_not_stored_again(spark, monkeypatch):
+    monkeypatch.setattr(pipeline, "stored", lambda df, purpose: pytest.fail(f"stored once more as {purpose}"))
+    one, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, one), (2, one), (3, other)]
+    assert texts_after(spark, pipeline.drop_near_duplicates, rows) == [(1, one), (3, other)]
+    assert texts_after(spark, pipeline.redact_personal_data, rows) == rows
