@@ -57,9 +57,10 @@ class Vocabulary:
             self.bytes[i] = bytes(map(to_byte.__getitem__, token)) if i not in self.special.values() else token.encode()
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
-        self.of_byte = np.zeros(256, np.int64)
+        suffix = spec["model"].get("end_of_word_suffix") or ""
+        self.of_byte, self.of_last = np.zeros(256, np.int64), np.zeros(256, np.int64)  # inside a piece and at its end
         for char, b in to_byte.items():
-            self.of_byte[b] = ids[char]
+            self.of_byte[b], self.of_last[b] = ids[char], ids[char + suffix]
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.left = np.array([ids[a] for a, _ in merges], np.int64)
         self.right = np.array([ids[b] for _, b in merges], np.int64)
@@ -79,9 +80,10 @@ class Vocabulary:
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as the bytes of 32-bit integers."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        token = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        data, ends = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes)
+        token = self.of_byte[data]
+        token[ends - 1] = self.of_last[data[ends - 1]]
         n = len(token)
-        ends = np.cumsum(sizes)
         after, before = np.arange(1, n + 1), np.arange(-1, n - 1)  # neighbours within a piece; n and -1: none
         after[ends - 1] = n
         before[ends - sizes] = -1
@@ -158,7 +160,8 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in turn, in lists of about ``SLICE_BYTES``; a NULL text is empty."""
     now, size = [], 0
     for text in texts:
         now.append(text.as_py() or "")
@@ -179,7 +182,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        lists = [x for part in _slices(texts) for x in vocabulary(path).encode(part)]
+        lists = [x for part in slices(texts) for x in vocabulary(path).encode(part)]
         offsets = np.cumsum([0, *map(len, lists)])
         values = np.concatenate(lists) if lists else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))

@@ -10,6 +10,7 @@ cut only where they exceed a window or where no set of pieces fills one.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -21,17 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Tokens that wait for a window in one task, and chunks of text whose tokens a task remembers.
+from fleetwatch.llm import bpe
+
+#: Tokens that wait for a window in one task, and words whose tokens a task remembers.
 POOL_TOKENS, REMEMBERED = 4 << 20, 1_000_000
 #: Separators of ``str.split()`` that vocabularies take for ordinary signs.
 SIGNS = "\x1c\x1d\x1e\x1f"
+#: Words of Latin letters and common signs alone, and how the vocabulary cuts them once they are in lower case.
+LATIN = re.compile(r"[!-~\u00c0-\u00ff\u2010-\u2027]*")
+LATIN_PATTERN = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\s\w]|_)+|\n")
+#: Stands for no token.
+END = np.int32(-1).tobytes()
+
+
+def _words(text: str) -> list[str]:
+    return text.split(" ") if any(s in text for s in SIGNS) else text.split()
 
 
 class WordEncoder:
-    """Token ids under a vocabulary that drops white space.
+    """Token ids under a vocabulary that drops white space and case.
 
-    No token spans white space, so a text's ids are those of its chunks in
-    order, and a chunk that returns costs a dictionary lookup.
+    No token spans white space, so a text's ids are those of its words in
+    order, and a word that returns costs a dictionary lookup. New words of
+    Latin letters are merged together; the library encodes all others.
     """
 
     def __init__(self, path: str):
@@ -39,19 +52,38 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merges = bpe.vocabulary(path)
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        chunks = text.split(" ") if any(s in text for s in SIGNS) else text.split()
+    def _learn_latin(self, words: list[str]) -> None:
+        # One flat list of pieces, with a line feed after each word: lists per word would keep the garbage collector busy.
+        cut = LATIN_PATTERN.findall("\n".join([*words, ""]).lower())
+        pieces = list(set(cut) - {"\n"})
+        ids = dict(zip(pieces, self._merges.merge([p.encode() for p in pieces]))) | {"\n": END}
+        joined = b"".join(map(ids.__getitem__, cut))
+        ends = (4 * np.flatnonzero(np.frombuffer(joined, "<i4") == -1)).tolist()
+        self._known.update((w, joined[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends))
+
+    def _learn(self, words: list[str]) -> None:
+        joined = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, starts = np.array(joined.ids, "<u4"), np.array([a for a, _ in joined.offsets], np.int64)
+        cuts = np.searchsorted(starts, np.cumsum([0, *(len(w) + 1 for w in words)])).tolist()
+        self._known.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, cuts, cuts[1:]))
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = [c for c in set(chunks) if c not in self._known]
-        if new:
-            joined = self._tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids, starts = np.array(joined.ids, "<u4"), np.array([a for a, _ in joined.offsets], np.int64)
-            cuts = np.searchsorted(starts, np.cumsum([0, *(len(c) + 1 for c in new)])).tolist()
-            self._known.update((c, ids[a:b].tobytes()) for c, a, b in zip(new, cuts, cuts[1:]))
-        return np.frombuffer(b"".join(map(self._known.__getitem__, chunks)), "<u4")
+        new: set[str] = set()
+        for text in texts:  # cut again below: the words of all texts at once would not fit the processor's cache
+            new |= set(_words(text)).difference(self._known)
+        latin = [w for w in new if w and LATIN.fullmatch(w) and not ("<" in w and any(s in w for s in self._merges.special))]
+        if latin:
+            self._learn_latin(latin)
+        if others := list(new.difference(latin)):
+            self._learn(others)
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self._known.__getitem__, _words(text))), "<u4")
 
 
 @cache
@@ -162,8 +194,9 @@ def pack_windows(
 
         for batch in batches:
             owner_type = batch.schema.field(0).type
-            for owner, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode(value.as_py() or ""), np.uint32(end_id))
+            encoded = (ids for texts in bpe.slices(batch.column(1)) for ids in encoder.encode(texts))
+            for owner, ids in zip(batch.column(0).to_pylist(), encoded):
+                ids = np.append(ids, np.uint32(end_id))
                 for start in range(0, len(ids), capacity):
                     pool.add(owner, start, ids[start : start + capacity], len(ids))
                 if pool.tokens > POOL_TOKENS:

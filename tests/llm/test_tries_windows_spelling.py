@@ -80,7 +80,16 @@ def test_word_encoder_equals_the_library():
     signs = "ab Z'sst,.\t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　́ﬁéΣİ19²!?<|>😀한"
     for _ in range(3000):
         text = "".join(r.choices(signs, k=r.randint(0, 14))) + r.choice(["", "", "<|endoftext|>x", "it's"])
-        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert next(encoder.encode([text])).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_plain_words_are_encoded_without_the_library(monkeypatch):
+    encoder, library = window_packing.WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    r = random.Random(5)
+    texts = ["".join(r.choices("abestÀÿß 'sSLve19_-.,“…\n×<|", k=60)) for _ in range(500)] + ["", "It's 2 o'clock, isn't it?"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_fullest_window_equals_all_subsets():
