@@ -181,10 +181,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     firsts = sketched.groupBy("same").agg(F.min("doc").alias("first"))
     own = [F.when(F.col("doc") == F.col("first"), F.col(c)).alias(c) for c in ("sketches", "parity", "shingles")]
     texts = stored(sketched.join(firsts, "same").select("doc", "first", *own), "first-copies")
-    member = texts.where("sketches is not null").dropDuplicates(["doc"])
-    member = member.select("doc", "parity", "shingles", F.explode("sketches").alias("sketch"))
+    different = stored(texts.where("sketches is not null").dropDuplicates(["doc"]), "different-texts")
+    member = different.select("doc", F.explode("sketches").alias("sketch"))
     shared = member.groupBy("sketch").count().where("count > 1").select("sketch")
-    member = stored(member.join(shared, "sketch"), "sketch-members")
+    # Most sketches have one member, so only the others are given the wide parity column.
+    member = member.join(shared, "sketch").join(different.select("doc", "parity", "shingles"), "doc")
+    member = stored(member, "sketch-members")
     side = stored(docs.join(member.select("doc").distinct(), "doc").select("doc", "text").dropDuplicates(["doc"]), "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
